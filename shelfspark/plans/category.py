@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.keywords import keyword_genre
 from shelfspark.functions.text import clean_text
+from shelfspark.operators import sketches
 from shelfspark.operators import text as tx
 from shelfspark.operators.classify import fit_category_model, fit_category_svc, fit_embedding_model
 from shelfspark.operators.metrics import classification_summary
@@ -163,3 +164,11 @@ def accuracy_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     both = per_genre.unionByName(overall)
     return both.withColumn("accuracy", F.col("correct") / F.col("n"))
+
+
+def approx_term_document_frequency_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Document frequency of training terms, from a document sample at scale."""
+    train = train_of(records_of(spark, data_dir))
+    n_docs = train.count()
+    doc_terms = tx.review_terms(train).select(F.col("line_no").alias("doc"), "term")
+    return sketches.sampled_document_frequency(doc_terms, n_docs)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.operators import ranking, stats
+from shelfspark.operators import ranking, sketches, stats
 from shelfspark.sources.pairs import read_item_pairs
 from shelfspark.sources.ratings import training_ratings
 
@@ -83,3 +83,15 @@ SELECT file, CAST(COUNT(*) AS BIGINT) AS pairs,
        CAST(SUM(CASE WHEN uu AND ui THEN 1 ELSE 0 END) AS BIGINT) AS both_unknown
 FROM f GROUP BY file
 """
+
+
+def approx_heavy_books_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Books holding at least 0.1% of valid rows, with their counts."""
+    train = training_ratings(spark, data_dir).select("item_id")
+    return sketches.heavy_hitters(train, "item_id").select("item_id", "n_est")
+
+
+def approx_book_readers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct readers per book: sketch estimate, exact for small books."""
+    train = training_ratings(spark, data_dir).select("item_id", "user_id")
+    return sketches.distinct_per_key(train, "item_id", "user_id").withColumnRenamed("estimate", "readers_est")
