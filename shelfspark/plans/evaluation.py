@@ -141,31 +141,46 @@ def grid_search(
     grid=GRID,
     k: int = 5,
     seed: int = SEED,
-    parallelism: int = 4,
+    parallelism: int = 5,
 ) -> DataFrame:
-    """Cross-validated mse of every (trees, depth, rate) setting, appended to an experiments table."""
+    """Cross-validated mse of every (trees, depth, rate) setting, appended to an experiments table.
+
+    Settings that differ only in the number of trees share one fit with the
+    largest count: its first n trees are the n-tree model (see
+    ``RatingModel.prefix_predictions``). Fits of all folds run concurrently,
+    as CrossValidator's ``parallelism`` does, since each is a long chain of
+    small jobs that leaves most cores idle.
+    """
     rows = checkpoint(splits.with_random_fold(ratings, k, seed))
-    per_setting = {}
+    folds = []
     for fold in range(k):
         train = checkpoint(rows.where(F.col("fold") != fold).select("user_id", "item_id", "rating"))
         held = checkpoint(rows.where(F.col("fold") == fold).select("user_id", "item_id", "rating"))
-        data = training_data(train)
-
-        def score(setting, train=train, held=held, data=data):
-            trees, depth, rate = setting
-            model = fit_rating_model(
-                train, num_trees=trees, max_depth=depth, learning_rate=rate, seed=seed, data=data
-            )
-            return regression_metrics(model.predict(held), "rating", "prediction").first()["mse"]
-
-        # Settings are fitted concurrently, as CrossValidator's parallelism does:
-        # each fit is a chain of small jobs that leaves most cores idle.
-        with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            for setting, mse in zip(grid, pool.map(score, grid)):
-                per_setting.setdefault(setting, []).append(float(mse))
+        folds.append((train, held, training_data(train)))
+    tree_counts: dict[tuple[int, float], list[int]] = {}
+    for trees, depth, rate in grid:
+        tree_counts.setdefault((depth, rate), []).append(trees)
+    fits = [(fold, depth, rate) for fold in range(k) for depth, rate in tree_counts]
+
+    def score(fit):
+        fold, depth, rate = fit
+        train, held, data = folds[fold]
+        sizes = sorted(set(tree_counts[(depth, rate)]))
+        model = fit_rating_model(
+            train, num_trees=sizes[-1], max_depth=depth, learning_rate=rate, seed=seed, data=data
+        )
+        err = {n: F.col(f"prediction_{n}") - F.col("rating") for n in sizes}
+        mse = model.prefix_predictions(held, sizes).agg(*[F.avg(e * e).alias(str(n)) for n, e in err.items()]).first()
+        return {(n, depth, rate): float(mse[str(n)]) for n in sizes}
+
+    per_setting: dict[tuple[int, int, float], list[float]] = {}
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        for result in pool.map(score, fits):
+            for setting, mse in result.items():
+                per_setting.setdefault(setting, []).append(mse)
     summary = [
-        (t, d, lr, statistics.fmean(v), statistics.stdev(v) if len(v) > 1 else 0.0)
-        for (t, d, lr), v in per_setting.items()
+        (t, d, lr, statistics.fmean(per_setting[(t, d, lr)]), statistics.stdev(per_setting[(t, d, lr)]) if k > 1 else 0.0)
+        for t, d, lr in grid
     ]
     best = min(summary, key=lambda r: (r[3], r[0], r[1], r[2]))
     run_at = dt.datetime.fromtimestamp(time.time(), tz=dt.timezone.utc)
