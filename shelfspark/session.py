@@ -63,3 +63,17 @@ def checkpoint(df):
     """
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df):
+    """``df`` over at least the default parallelism, for costly per-row work before any shuffle.
+
+    A source held in few files or row groups scans as few partitions, and
+    every step up to the first shuffle then runs in that many tasks. Only
+    then is a round-robin repartition added; a source already split into
+    many partitions is returned as it is, with no extra shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

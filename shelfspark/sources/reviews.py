@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
+from shelfspark.session import spread
 from shelfspark.sources import literal
 from shelfspark.sources.tables import read_table
 
@@ -63,7 +64,8 @@ def review_records(parsed: DataFrame) -> DataFrame:
 
 
 def read_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "review_lines")
+    """Raw lines, spread over the cluster: parsing and tokenising run before any shuffle."""
+    return spread(read_table(spark, data_dir, "review_lines"))
 
 
 def parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
