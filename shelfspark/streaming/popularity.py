@@ -27,6 +27,7 @@ from shelfspark.sources.tables import RATINGS_SCHEMA
 
 DELAY = dt.timedelta(days=30)
 _MICROS_PER_DAY = 86_400_000_000
+_PROGRESS_SCHEMA = "max_ts_micros bigint, dropped_late bigint, rows bigint"
 
 
 def utc_month(ts: Column) -> Column:
@@ -51,17 +52,20 @@ def book_popularity_stream(
     """Process every arrival file now in ``landing_dir`` and stop."""
     delay_micros = int(delay.total_seconds() * 1_000_000)
     progress_dir = f"{output_dir}/progress"
+    # Greatest rated_at (micros) of the batches handled so far. The durable
+    # progress rows are read only for the first batch of a run, so a restart
+    # (or a replayed batch) starts from what earlier batches committed.
+    seen: dict[str, int | None] = {}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         valid = normalize_ratings(batch.where(is_valid_rating() & F.col("rated_at").isNotNull())).persist()
         try:
-            watermark = None
-            if _exists(spark, progress_dir):
-                earlier = spark.read.parquet(progress_dir).where(F.col("batch_id") < batch_id)
-                # One progress row per earlier batch.
-                seen = earlier.agg(F.max("max_ts_micros")).first()[0]
-                if seen is not None:
-                    watermark = seen - delay_micros
+            if "max_ts" not in seen:
+                seen["max_ts"] = None
+                if _exists(spark, progress_dir):
+                    earlier = spark.read.parquet(progress_dir).where(F.col("batch_id") < batch_id)
+                    seen["max_ts"] = earlier.agg(F.max("max_ts_micros")).first()[0]
+            watermark = seen["max_ts"] - delay_micros if seen["max_ts"] is not None else None
             micros = F.unix_micros(F.col("ts"))
             late = micros < F.lit(watermark) if watermark is not None else F.lit(False)
             kept = valid.where(~late)
@@ -73,8 +77,13 @@ def book_popularity_stream(
                 F.max(micros).alias("max_ts_micros"),
                 F.count_if(late).cast("bigint").alias("dropped_late"),
                 F.count(F.lit(1)).cast("bigint").alias("rows"),
+            ).first()
+            spark.createDataFrame([tuple(progress)], _PROGRESS_SCHEMA).write.mode("overwrite").parquet(
+                f"{progress_dir}/batch_id={batch_id}"
             )
-            progress.write.mode("overwrite").parquet(f"{progress_dir}/batch_id={batch_id}")
+            top = progress["max_ts_micros"]
+            if top is not None:
+                seen["max_ts"] = top if seen["max_ts"] is None else max(seen["max_ts"], top)
         finally:
             valid.unpersist()
 
