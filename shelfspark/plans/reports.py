@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.operators import ranking, sketches, stats
 from shelfspark.sources.pairs import read_item_pairs
-from shelfspark.sources.ratings import training_ratings
+from shelfspark.sources.ratings import read_raw_ratings, training_ratings
 
 
 def global_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,3 +95,50 @@ def approx_book_readers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct readers per book: sketch estimate, exact for small books."""
     train = training_ratings(spark, data_dir).select("item_id", "user_id")
     return sketches.distinct_per_key(train, "item_id", "user_id").withColumnRenamed("estimate", "readers_est")
+
+
+# Arrival files are numbered one per calendar month, file 0 being January 2010.
+FIRST_FILE_MONTH = "2010-01-01"
+_MICROS_PER_DAY = 86_400_000_000
+
+
+def late_arrival_report(raw: DataFrame, first_month: str = FIRST_FILE_MONTH) -> DataFrame:
+    """Per arrival file: rows, rows with a time, rows dated before the file's month, and how late.
+
+    A row is late when its UTC date lies before the first day of its file's
+    month; days late = that first day minus the row's date. The report sizes
+    the delay a stream watermark must allow. One pre-aggregated row per file,
+    so the cost is one pass over the log and a shuffle of a row per file and task.
+    """
+    day = F.floor(F.unix_micros(F.col("rated_at")) / F.lit(_MICROS_PER_DAY)).cast("int")
+    month_start = F.unix_date(F.add_months(F.lit(first_month).cast("date"), F.col("file_no")))
+    late_by = F.when(day < month_start, month_start - day)
+    return raw.groupBy("file_no").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.count("rated_at").cast("bigint").alias("with_time"),
+        F.count(late_by).cast("bigint").alias("late_rows"),
+        F.max(late_by).cast("int").alias("max_days_late"),
+        F.avg(late_by).cast("double").alias("mean_days_late"),
+    )
+
+
+def late_arrival_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return late_arrival_report(read_raw_ratings(spark, data_dir).select("file_no", "rated_at"))
+
+
+LATE_ARRIVAL_REPORT_SQL = """
+WITH t AS (
+  SELECT file_no,
+         rated_at,
+         epoch_us(rated_at) // 86400000000 AS day,
+         datediff('day', DATE '1970-01-01', CAST(DATE '2010-01-01' + to_months(file_no) AS DATE)) AS month_start
+  FROM book_ratings),
+l AS (SELECT *, CASE WHEN day < month_start THEN month_start - day END AS late_by FROM t)
+SELECT file_no,
+       CAST(COUNT(*) AS BIGINT) AS rows,
+       CAST(COUNT(rated_at) AS BIGINT) AS with_time,
+       CAST(COUNT(late_by) AS BIGINT) AS late_rows,
+       CAST(MAX(late_by) AS INTEGER) AS max_days_late,
+       CAST(AVG(late_by) AS DOUBLE) AS mean_days_late
+FROM l GROUP BY file_no
+"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.operators import factors, matrix, ranking, stats
 from shelfspark.operators.regression import clip_rating
+from shelfspark.plans.reports import late_arrival_report
 
 # Fourteen ratings with global mean 3.0; (u3, b2) twice, one zero, everyone has b1.
 GOLDEN = [
@@ -90,3 +91,18 @@ def test_time_split_is_session_time_zone_free(spark):
         assert [r["split"] for r in time_split(df).orderBy("ts").collect()] == ["train", "test"]
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_late_arrival_days_at_month_boundaries(spark):
+    utc = dt.timezone.utc
+    rows = [
+        (1, dt.datetime(2010, 1, 31, 23, 59, 59, tzinfo=utc)),  # file 1 is February 2010: one day late
+        (1, dt.datetime(2010, 2, 1, 0, 0, 0, tzinfo=utc)),  # first instant of the month: on time
+        (1, None),
+        (0, dt.datetime(2009, 12, 1, 12, 0, tzinfo=utc)),  # 31 days before January 2010
+        (0, dt.datetime(2009, 12, 31, tzinfo=utc)),
+        (2, dt.datetime(2010, 3, 15, tzinfo=utc)),
+    ]
+    raw = spark.createDataFrame(rows, "file_no int, rated_at timestamp")
+    got = {r["file_no"]: tuple(r)[1:] for r in late_arrival_report(raw).collect()}
+    assert got == {0: (2, 2, 2, 31, 16.0), 1: (3, 2, 1, 1, 1.0), 2: (1, 1, 0, None, None)}
