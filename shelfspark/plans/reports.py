@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfspark.operators import ranking, sketches, stats
 from shelfspark.sources.pairs import read_item_pairs
 from shelfspark.sources.ratings import read_raw_ratings, training_ratings
+from shelfspark.streaming.popularity import utc_month
 
 
 def global_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,3 +143,34 @@ SELECT file_no,
        CAST(AVG(late_by) AS DOUBLE) AS mean_days_late
 FROM l GROUP BY file_no
 """
+
+
+def rating_drift_by_month(train: DataFrame) -> DataFrame:
+    """Per UTC calendar month of valid timed ratings: rows, shelved rows (0) and mean stars of the rest.
+
+    Shows whether the ratings after a time cut-off are distributed like
+    those before it. One partial row per month and task is shuffled.
+    """
+    timed = train.where(F.col("ts").isNotNull())
+    return timed.groupBy(utc_month(F.col("ts")).alias("month")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.count_if(F.col("rating") == 0).cast("bigint").alias("shelved"),
+        F.avg(F.when(F.col("rating") > 0, F.col("rating"))).cast("double").alias("mean_stars"),
+    )
+
+
+def rating_drift_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rating_drift_by_month(training_ratings(spark, data_dir).select("rating", "ts"))
+
+
+RATING_DRIFT_BY_MONTH_SQL = """
+WITH t AS (SELECT rating, epoch_us(rated_at) // 86400000000 AS day FROM book_ratings
+           WHERE userID IS NOT NULL AND bookID IS NOT NULL AND rating BETWEEN 0 AND 5 AND rated_at IS NOT NULL),
+m AS (SELECT CAST(date_trunc('month', CAST(DATE '1970-01-01' + to_days(CAST(day AS INTEGER)) AS DATE)) AS DATE) AS month,
+             rating FROM t)
+SELECT month,
+       CAST(COUNT(*) AS BIGINT) AS rows,
+       CAST(COUNT(*) FILTER (WHERE rating = 0) AS BIGINT) AS shelved,
+       CAST(AVG(rating) FILTER (WHERE rating > 0) AS DOUBLE) AS mean_stars
+FROM m GROUP BY month
+"""

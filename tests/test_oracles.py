@@ -24,6 +24,7 @@ CASES = [
     (reports.popularity_coverage_curve_job, ranking.COVERAGE_CURVE_SQL),
     (reports.cold_start_report_job, reports.COLD_START_REPORT_SQL),
     (reports.late_arrival_report_job, reports.LATE_ARRIVAL_REPORT_SQL),
+    (reports.rating_drift_by_month_job, reports.RATING_DRIFT_BY_MONTH_SQL),
     (rating.pair_features_job, stats.PAIR_FEATURES_SQL),
     (rating.bias_baseline_job, stats.BIAS_BASELINE_SQL),
     (read.id_dictionary_job, matrix.ID_DICTIONARY_SQL),
