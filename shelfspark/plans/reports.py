@@ -174,3 +174,35 @@ SELECT month,
        CAST(AVG(rating) FILTER (WHERE rating > 0) AS DOUBLE) AS mean_stars
 FROM m GROUP BY month
 """
+
+
+def reader_activity_report(train: DataFrame) -> DataFrame:
+    """Per reader and UTC year of valid timed ratings: rows, shelved rows (0) and distinct books.
+
+    Sizes reader skew and cold start over time. The distinct count runs as
+    an aggregate on (reader, year, book) before the per-reader count, so the
+    heaviest reader's rows are never gathered in one task.
+    """
+    timed = train.where(F.col("ts").isNotNull())
+    return timed.groupBy("user_id", F.year(utc_month(F.col("ts"))).alias("year")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.count_if(F.col("rating") == 0).cast("bigint").alias("shelved"),
+        F.countDistinct("item_id").cast("bigint").alias("books"),
+    )
+
+
+def reader_activity_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reader_activity_report(training_ratings(spark, data_dir).select("user_id", "item_id", "rating", "ts"))
+
+
+READER_ACTIVITY_REPORT_SQL = """
+WITH t AS (SELECT userID AS user_id, bookID AS item_id, rating, epoch_us(rated_at) // 86400000000 AS day
+           FROM book_ratings
+           WHERE userID IS NOT NULL AND bookID IS NOT NULL AND rating BETWEEN 0 AND 5 AND rated_at IS NOT NULL)
+SELECT user_id,
+       CAST(year(CAST(DATE '1970-01-01' + to_days(CAST(day AS INTEGER)) AS DATE)) AS INTEGER) AS year,
+       CAST(COUNT(*) AS BIGINT) AS rows,
+       CAST(COUNT(*) FILTER (WHERE rating = 0) AS BIGINT) AS shelved,
+       CAST(COUNT(DISTINCT item_id) AS BIGINT) AS books
+FROM t GROUP BY ALL
+"""

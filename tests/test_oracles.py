@@ -25,6 +25,7 @@ CASES = [
     (reports.cold_start_report_job, reports.COLD_START_REPORT_SQL),
     (reports.late_arrival_report_job, reports.LATE_ARRIVAL_REPORT_SQL),
     (reports.rating_drift_by_month_job, reports.RATING_DRIFT_BY_MONTH_SQL),
+    (reports.reader_activity_report_job, reports.READER_ACTIVITY_REPORT_SQL),
     (rating.pair_features_job, stats.PAIR_FEATURES_SQL),
     (rating.bias_baseline_job, stats.BIAS_BASELINE_SQL),
     (read.id_dictionary_job, matrix.ID_DICTIONARY_SQL),
