@@ -10,6 +10,7 @@ text features and the keyword baseline's quality.
 from __future__ import annotations
 
 from pyspark.ml.feature import Word2Vec
+from pyspark.sql import Window
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -172,3 +173,20 @@ def approx_term_document_frequency_job(spark: SparkSession, data_dir: str) -> Da
     n_docs = train.count()
     doc_terms = tx.review_terms(train).select(F.col("line_no").alias("doc"), "term")
     return sketches.sampled_document_frequency(doc_terms, n_docs)
+
+
+def reader_genre_profile(train_records: DataFrame) -> DataFrame:
+    """Per reader and genre: labelled reviews and their share of the reader's labelled reviews.
+
+    Readers lean to one genre; this is that lean as a reader-level feature.
+    Reviews are counted per (reader, genre) first, so the per-reader total
+    sums at most one row per genre.
+    """
+    labelled = train_records.where(F.col("user_id").isNotNull() & F.col("category").isNotNull())
+    per = labelled.groupBy("user_id", "category").agg(F.count(F.lit(1)).cast("bigint").alias("reviews"))
+    total = F.sum("reviews").over(Window.partitionBy("user_id"))
+    return per.select("user_id", "category", "reviews", (F.col("reviews") / total).alias("share"))
+
+
+def reader_genre_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reader_genre_profile(train_of(records_of(spark, data_dir)))
