@@ -71,7 +71,9 @@ def spread(df):
     A source held in few files or row groups scans as few partitions, and
     every step up to the first shuffle then runs in that many tasks. Only
     then is a round-robin repartition added; a source already split into
-    many partitions is returned as it is, with no extra shuffle.
+    many partitions is returned as it is, with no extra shuffle. Meant for
+    scans: on a plan with a shuffle, adaptive execution would run the
+    shuffle stages just to report the partition count.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
