@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.llm import exact_dedup, language, line_dedup, packing, pieces, quality, simhash, url_filter
+from shelfspark.llm import decontamination, exact_dedup, language, line_dedup, packing, pieces, quality, simhash, url_filter
 from shelfspark.llm.corpus import is_held_out, read_corpus_table
 from shelfspark.session import checkpoint
 
@@ -77,3 +77,9 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     """Every document as token ids, packed into sequences of 2048."""
     ranks = read_tokenizer("byte_bpe_50k.tiktoken", tokenizer_dir)
     return packing.pack_documents(read_corpus_table(spark, data_dir, "documents"), ranks, end_id=50256)
+
+
+def benchmark_passages_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents hold which benchmark passages, where, and with how many edits."""
+    docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.find_contamination(docs, benchmark)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CUT_ONE_IN = 3
-LONG_LINE = 50
+LONG_LINE = 20
 SALTS = 8
 
 
