@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 LONGEST = 5
 UNKNOWN = "und"
 #: The scores of this many tokens are kept by a task before it starts afresh.
-REMEMBERED = 800_000
+REMEMBERED = 300_000
 
 
 @dataclass

@@ -34,7 +34,7 @@ OTHER = rf"(?:(?!{LETTER})[^{SPACE}])"
 TOKEN = re.compile(rf"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 LONG = 32
 #: A worker forgets its tokens beyond this number, and never keeps one longer than LONG.
-REMEMBERED = 700_000
+REMEMBERED = 300_000
 NEVER = np.iinfo(np.int32).max
 
 
@@ -78,11 +78,11 @@ class PieceCodec:
         self.pairs, self.ranks, self.merged = (np.array(column, np.int64) for column in zip(*merges))
         self.merge_of = {pair: (order, i) for pair, order, i in merges}
         self.numerals = list(map(str, range(size)))
+        self.numbers = list(range(size))  # one object for each id, whatever number of tokens has it
         self.forget()
 
     def forget(self) -> None:
         self.known: dict[str, tuple[int, ...]] = {"": ()}
-        self.known_parts: dict[str, list[int]] = {}
 
     def _look_up(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(rank, merged id) of each pair; pairs that form no piece have the rank NEVER."""
@@ -149,17 +149,18 @@ class PieceCodec:
     def learn(self, tokens: Iterable[str]) -> None:
         """Encode tokens met for the first time, and check them against the library."""
         split = {token: self.parts.findall(token) for token in tokens}
-        by_length = defaultdict(list)
-        for part in set(chain.from_iterable(split.values())) - self.known_parts.keys():
+        by_length, encoded = defaultdict(list), {}
+        for part in set(chain.from_iterable(split.values())):
             by_length[len(part)].append(part)
         for length, parts in by_length.items():
             found = self.merge_together(parts) if length <= LONG else map(self.merge_alone, parts)
             for part, symbols in zip(parts, found):
                 if max(symbols) >= self.size:
                     symbols = [i for x in symbols for i in ([x] if x < self.size else [self.bytes[v] for v in chr(x - self.size).encode()])]
-                self.known_parts[part] = symbols
+                encoded[part] = symbols
         for token, parts in split.items():
-            self.known[token] = tuple(chain.from_iterable(map(self.known_parts.__getitem__, parts)))
+            ids = chain.from_iterable(map(encoded.__getitem__, parts))
+            self.known[token] = tuple(map(self.numbers.__getitem__, ids))
         expected = self.library.encode("\n" + "\n".join(split).replace(SPACE, " "))
         own = [self.ids[SPACE], *chain.from_iterable((self.newline, *self.known[token]) for token in split)]
         if expected != own:
@@ -178,7 +179,6 @@ class PieceCodec:
         for token in new:
             if len(token) > LONG:
                 del self.known[token]
-        self.known_parts = {} if len(self.known_parts) > REMEMBERED else self.known_parts
 
     @staticmethod
     def _tokens(text: str) -> list[str]:
