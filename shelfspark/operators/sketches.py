@@ -1,57 +1,37 @@
-"""Approximate counts for very large inputs.
+"""Approximate counts for very large inputs, by the same method at every size.
 
-* Heavy books: a uniform row sample names every book holding at least a
-  given share with high probability; only those candidates (a set whose size
-  depends on the share, not on the data) are then counted exactly in one
-  pass with a broadcast semi-join, so the full per-book count is never built.
+* Heavy books: a frequent-items sketch over all rows. It merges across tasks and
+  has a fixed size, so the full per-book count is never built.
 * Readers per book: HyperLogLog++ (``approx_count_distinct``) with fixed
   memory per book; books whose estimate is small are recounted exactly from
   their distinct (book, reader) pairs, which are few by definition.
-* Document frequency: terms counted on a uniform sample of documents and
-  scaled up; the sample size is set from the wanted absolute error, so the
-  cost stops growing with the corpus. Small corpora are counted whole.
+* Document frequency: every document is counted, one group-by on the term with
+  partial sums in each task.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.session import checkpoint
 
-SEED = 42
+#: Keys that the sketch tracks. Its counts are off by less than 0.03% of the rows.
+TRACKED = 16_384
 
 
-def heavy_hitters(
-    rows: DataFrame,
-    key: str,
-    min_share: float = 0.001,
-    drop_share: float = 0.0005,
-    miss_probability: float = 0.01,
-    seed: int = SEED,
-) -> DataFrame:
+def heavy_hitters(rows: DataFrame, key: str, min_share: float = 0.001, drop_share: float = 0.0005) -> DataFrame:
     """(key, n_est) for every key with share >= ``min_share``, none below ``drop_share``.
 
-    A key with share p is missed by a Bernoulli sample of expected size m with
-    probability about exp(-p m); m is chosen so that, over the at most
-    1/min_share heavy keys, the chance of missing any is below
-    ``miss_probability``. Candidates are then counted exactly.
+    The sketch's error must be under half the gap between the two shares; ``TRACKED`` keys allow 0.0005.
     """
-    total = rows.count()
-    if total == 0:
-        return rows.select(F.col(key), F.lit(0).cast("bigint").alias("n_est")).limit(0)
-    heavy_keys = 1.0 / min_share
-    sample_rows = math.log(heavy_keys / miss_probability) / min_share
-    fraction = min(1.0, 2.0 * sample_rows / total)
-    candidates = checkpoint(rows.sample(False, fraction, seed).select(key).distinct())
-    # At most about 2 * sample_rows candidates, independent of the data size.
-    counted = rows.join(F.broadcast(candidates), key, "left_semi").groupBy(key).agg(
-        F.count(F.lit(1)).cast("bigint").alias("n_est")
+    top = F.expr(f"approx_top_k(`{key}`, {int(1 / drop_share)}, {TRACKED})")
+    found = rows.where(F.col(key).isNotNull()).agg(top.alias("top"), F.count(F.lit(1)).alias("total"))
+    each = found.select("total", F.explode("top").alias("found"))
+    threshold = F.lit((min_share + drop_share) / 2) * F.col("total")
+    return each.where(F.col("found.count") >= threshold).select(
+        F.col("found.item").alias(key), F.col("found.count").alias("n_est")
     )
-    threshold = (min_share + drop_share) / 2.0 * total
-    return counted.where(F.col("n_est") >= threshold)
 
 
 def distinct_per_key(
@@ -77,30 +57,7 @@ def distinct_per_key(
     )
 
 
-def sampled_document_frequency(
-    doc_terms: DataFrame,
-    n_docs: int,
-    min_share: float = 0.001,
-    drop_share: float = 0.0005,
-    abs_error: float = 0.001,
-    miss_probability: float = 0.01,
-    seed: int = SEED,
-) -> DataFrame:
-    """(term, df_est) from distinct (doc, term) rows of ``n_docs`` documents.
-
-    Documents are sampled at rate f so that the binomial error of any term's
-    scaled count stays under ``abs_error * n_docs`` with the wanted
-    probability; ``df_est = sample_df / f``.
-    """
-    # Worst-case binomial variance p(1-p) <= 1/4; z from the normal tail of the
-    # wanted miss probability.
-    z = math.sqrt(2.0 * math.log(2.0 / miss_probability))
-    sample_docs = (z * z * 0.25) / (abs_error * abs_error)
-    fraction = min(1.0, sample_docs / max(n_docs, 1))
-    docs = doc_terms.select("doc").distinct()
-    if fraction < 1.0:
-        docs = docs.sample(False, fraction, seed)
-    sampled = doc_terms.join(docs, "doc", "left_semi")
-    est = sampled.groupBy("term").agg((F.count(F.lit(1)) / F.lit(fraction)).alias("_df"))
-    threshold = (min_share + drop_share) / 2.0 * n_docs
-    return est.where(F.col("_df") >= threshold).select("term", F.round("_df").cast("bigint").alias("df_est"))
+def document_frequency(docs: DataFrame, terms: str, min_share: float = 0.001, drop_share: float = 0.0005) -> DataFrame:
+    """(term, df_est) of the terms that enough rows of ``docs`` have in their array column ``terms``."""
+    counted = docs.select(F.explode(F.array_distinct(terms)).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("df_est"))
+    return counted.where(F.col("df_est") >= (min_share + drop_share) / 2 * docs.count())

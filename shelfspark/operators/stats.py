@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.session import checkpoint
+
 
 def global_stats(train: DataFrame) -> DataFrame:
     """One row: ``n`` training rows and their ``mean_rating`` (0 counts)."""
@@ -77,6 +79,8 @@ def pair_features(pairs: DataFrame, train: DataFrame) -> DataFrame:
         F.col("mean_rating").alias("_im"),
         (F.col("n") / items.agg(F.max("n")).scalar()).alias("_ipop"),
     )
+    # Stored, both tables meet the pairs straight from a shuffle, so adaptive execution can split a best-seller's pairs.
+    users, items = checkpoint(users), checkpoint(items)
     joined = (
         pairs.join(users, "user_id", "left")
         .join(items, "item_id", "left")

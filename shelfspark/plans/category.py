@@ -168,11 +168,8 @@ def accuracy_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_term_document_frequency_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Document frequency of training terms, from a document sample at scale."""
-    train = train_of(records_of(spark, data_dir))
-    n_docs = train.count()
-    doc_terms = tx.review_terms(train).select(F.col("line_no").alias("doc"), "term")
-    return sketches.sampled_document_frequency(doc_terms, n_docs)
+    """Document frequency of the training terms that enough reviews have."""
+    return sketches.document_frequency(tx.term_arrays(train_of(records_of(spark, data_dir))), "terms")
 
 
 def reader_genre_profile(train_records: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from shelfspark.operators.regression import fit_rating_model, training_data
 from shelfspark.operators.sampling import sample_unread
 from shelfspark.operators.stats import bias_baseline, global_mean, user_mean_baseline
 from shelfspark.plans.category import records_of, train_of
-from shelfspark.session import checkpoint, scratch_path
+from shelfspark.session import checkpoint, lasting_path
 from shelfspark.sources.ratings import training_ratings
 from shelfspark.sources.tables import read_table
 
@@ -156,7 +156,8 @@ def grid_search(
     for fold in range(k):
         train = checkpoint(rows.where(F.col("fold") != fold).select("user_id", "item_id", "rating"))
         held = checkpoint(rows.where(F.col("fold") == fold).select("user_id", "item_id", "rating"))
-        folds.append((train, held, training_data(train)))
+        # The fits run side by side, so each takes only as many tasks as its rows need.
+        folds.append((train, held, training_data(train, partitions=1)))
     tree_counts: dict[tuple[int, float], list[int]] = {}
     for trees, depth, rate in grid:
         tree_counts.setdefault((depth, rate), []).append(trees)
@@ -191,14 +192,18 @@ def grid_search(
 
 
 def grid_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return grid_search(spark, training_ratings(spark, data_dir), scratch_path(spark, "experiments"))
+    """Grid search over the ratings log; the experiments table lasts and grows with each run."""
+    return grid_search(spark, training_ratings(spark, data_dir), lasting_path(spark, "experiments"))
 
 
-def read_labels_after(train: DataFrame, test: DataFrame, seed: int = SEED) -> DataFrame:
-    """Later reads (not read before) as positives, plus as many never-read books per reader."""
+def read_labels_after(train: DataFrame, test: DataFrame, seed: int = SEED, only_new: bool = True) -> DataFrame:
+    """Later reads as positives, plus as many never-read books per reader.
+
+    With ``only_new``, later reads of a book that the reader had read before are left out.
+    """
     before = train.select("user_id", "item_id").distinct()
     after = test.select("user_id", "item_id").distinct()
-    positives = checkpoint(after.join(before, ["user_id", "item_id"], "left_anti"))
+    positives = checkpoint(after.join(before, ["user_id", "item_id"], "left_anti") if only_new else after)
     ever = before.unionByName(after).distinct()
     need = positives.groupBy("user_id").agg(F.count(F.lit(1)).alias("need"))
     books = ever.select("item_id")

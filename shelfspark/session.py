@@ -55,6 +55,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_path(spark: SparkSession, name: str) -> str:
+    """A path that later runs find again: below the folder that ``spark.checkpoint.dir`` names.
+
+    Checkpoints themselves go to a new folder there for each application.
+    """
+    folder = spark.sparkContext.getConf().get("spark.checkpoint.dir") or work_dir(spark)
+    return f"{folder.rstrip('/')}/shelfspark/{name}"
+
+
 def checkpoint(df):
     """Cut the lineage of ``df`` by writing it to the shared checkpoint folder.
 

@@ -61,9 +61,10 @@ def parse_dict_literal(line):
 
 
 def _as_text(value):
+    """``value`` as text that UTF-8 can hold: surrogate escapes are joined in pairs, and lone ones replaced."""
     if value is None:
         return None
-    return value if isinstance(value, str) else str(value)
+    return str(value).encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
 
 
 # Fields extracted from every line; see ``parse_lines``.
@@ -92,7 +93,7 @@ def parse_line(line):
         isinstance(text, str),
         _as_text(record.get("user_id")),
         _as_text(record.get("review_id")),
-        text if isinstance(text, str) else None,
+        _as_text(text) if isinstance(text, str) else None,
         _as_text(record.get("genre")),
     )
 

@@ -10,13 +10,17 @@ Ids are kept exactly as stored -- case and trailing blanks are significant.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfspark.session import scratch_path
 from shelfspark.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 # Validation outcomes, in the order a row with several faults is classified.
 OUTCOMES = ("null_user", "null_book", "null_rating", "rating_out_of_range")
 MIN_RATING = 0
@@ -124,8 +128,12 @@ def ingest_ratings(raw: DataFrame) -> IngestResult:
 
 
 def ingest_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean ratings of a data folder (the quarantine is on ``ingest_ratings``)."""
-    return ingest_ratings(read_raw_ratings(spark, data_dir)).clean
+    """Clean ratings of a data folder. The quarantine is written to a table, and the counts are logged."""
+    result = ingest_ratings(read_raw_ratings(spark, data_dir))
+    quarantine = scratch_path(spark, "quarantined-ratings")
+    result.quarantine.write.parquet(quarantine)
+    log.info("ratings ingested: %s; quarantine in %s", result.counts(), quarantine)
+    return result.clean
 
 
 def rating_validation_report(raw: DataFrame) -> DataFrame:

@@ -113,7 +113,18 @@ def review_line_report(parsed: DataFrame) -> DataFrame:
 
 
 def parse_review_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parsed_reviews(spark, data_dir)
+    """Review records of a data folder.
+
+    Skipped lines and dropped records are counted as the records are read, with no second pass;
+    Spark reports them as the observed metrics ``review_lines``.
+    """
+    counted = parsed_lines(spark, data_dir).observe(
+        "review_lines",
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(~F.col("is_record")).alias("malformed"),
+        F.count_if(F.col("is_record") & ~F.col("text_is_string")).alias("no_text"),
+    )
+    return review_records(counted)
 
 
 def review_line_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
