@@ -21,9 +21,15 @@ from shelfspark.session import scratch_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that the corpus has labels for; texts without letters or in another script go."""
-    found = predicted_language(fit_language_model(docs), docs)(F.col("text"))
-    return docs.where((found.lang != UNKNOWN) & (found.score >= 0.5))
+    """Documents in the languages that the corpus has labels for, mixed ones too.
+
+    Texts without letters go, and so do those with no word or letter that any of the languages has:
+    all languages are then equally likely.
+    """
+    model = fit_language_model(docs)
+    found = predicted_language(model, docs)(F.col("text"))
+    even = 1 / len(model.languages) + 1e-6 if len(model.languages) > 1 else 0.0
+    return docs.where((found.lang != UNKNOWN) & (found.score > even))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
