@@ -4,24 +4,20 @@
 helpers here give the same result -- the 1-based position of every row in a
 total order plus running sums -- with the work spread over many tasks:
 
-1. a bounded sample of the sort keys gives ``P - 1`` cut points;
-2. every row gets the bucket between two cut points (a binary search built
-   from plain comparisons, so it stays inside whole-stage codegen);
-3. one small aggregate gives each bucket's row count and sums, from which the
-   driver computes bucket offsets (``P`` numbers);
-4. a window partitioned by bucket numbers rows and accumulates sums inside
-   the bucket, and the offsets make them global.
+1. Spark's range partitioning deals the rows into buckets of about
+   ``rows_per_bucket`` rows, so their number grows with the data;
+2. a window partitioned by bucket numbers rows and accumulates inside the bucket;
+3. one row per bucket says what lies before it, which makes the results global.
 
 Buckets are quantiles of the keys, so a key that repeats heavily cannot make
 one bucket large as long as the order is total (callers add a unique
-tie-breaker). The input is checkpointed first because it is read four times.
+tie-breaker). The input is checkpointed first because it is read several times.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from functools import cmp_to_key
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,100 +32,53 @@ def _sort_exprs(order: Sequence[OrderKey]) -> list[Column]:
     return [F.col(c).asc() if asc else F.col(c).desc() for c, asc in order]
 
 
-def _compare(a: tuple, b: tuple, order: Sequence[OrderKey]) -> int:
-    for (_, asc), x, y in zip(order, a, b):
-        if x == y:
-            continue
-        less = x < y
-        return (-1 if less else 1) if asc else (1 if less else -1)
-    return 0
-
-
-def _not_before(order: Sequence[OrderKey], cut: tuple) -> Column:
-    """True when the row is at or after ``cut`` in the order."""
-    expr: Column | None = None
-    for (name, asc), value in reversed(list(zip(order, cut))):
-        col = F.col(name)
-        lit = F.lit(value)
-        after = col > lit if asc else col < lit
-        if expr is None:
-            expr = after | (col == lit)
-        else:
-            expr = after | ((col == lit) & expr)
-    return expr
-
-
-def _bucket_expr(order: Sequence[OrderKey], cuts: list[tuple], lo: int = 0, hi: int | None = None) -> Column:
-    """Index of the bucket a row falls in: number of cuts at or before it."""
-    if hi is None:
-        hi = len(cuts)
-    if lo >= hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(
-        _not_before(order, cuts[mid]), _bucket_expr(order, cuts, mid + 1, hi)
-    ).otherwise(_bucket_expr(order, cuts, lo, mid))
-
-
 def sequence(
     df: DataFrame,
     order: Sequence[OrderKey],
     sums: Sequence[str] = (),
     position_col: str = "seq",
     rows_per_bucket: int = 250_000,
-    max_buckets: int = 1024,
-    sample_per_bucket: int = 64,
-    seed: int = 42,
+    maxima: Sequence[str] = (),
 ) -> DataFrame:
-    """Add ``position_col`` (1-based, in ``order``) and ``cum_<c>`` running sums.
+    """Add ``position_col`` (1-based, in ``order``), running sums ``cum_<c>`` and running maxima ``top_<c>``.
 
     ``order`` must be total (no two rows with equal keys) for a deterministic
     position; key columns must not be null.
     """
     base = checkpoint(df)
-    n = base.count()
-    buckets = max(1, min(max_buckets, math.ceil(n / rows_per_bucket)))
-    cuts: list[tuple] = []
+    buckets = max(1, math.ceil(base.count() / rows_per_bucket))
+    keys = _sort_exprs(order)
     if buckets > 1:
-        key_names = [c for c, _ in order]
-        fraction = min(1.0, sample_per_bucket * buckets / max(n, 1))
-        sample = [tuple(r) for r in base.select(*key_names).sample(False, fraction, seed).collect()]
-        sample.sort(key=cmp_to_key(lambda a, b: _compare(a, b, order)))
-        for i in range(1, buckets):
-            if not sample:
-                break
-            cut = sample[min(len(sample) - 1, (i * len(sample)) // buckets)]
-            if not cuts or _compare(cuts[-1], cut, order) < 0:
-                cuts.append(cut)
-    bucket = _bucket_expr(order, cuts).cast("int") if cuts else F.lit(0)
-    with_bucket = base.withColumn("_bucket", bucket)
-
-    totals = with_bucket.groupBy("_bucket").agg(
-        F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(f"_s_{c}") for c in sums]
-    ).collect()
-    width = len(cuts) + 1
-    counts = [0] * width
-    sum_totals = {c: [0] * width for c in sums}
-    for row in totals:
-        counts[row["_bucket"]] = int(row["_n"])
-        for c in sums:
-            sum_totals[c][row["_bucket"]] = row[f"_s_{c}"] or 0
-
-    def offsets(values: list) -> Column:
-        acc, out = 0, []
-        for v in values:
-            out.append(acc)
-            acc += v
-        return F.element_at(F.array(*[F.lit(o) for o in out]), F.col("_bucket") + 1)
-
-    w = Window.partitionBy("_bucket").orderBy(*_sort_exprs(order))
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = with_bucket.withColumn(
-        position_col, (F.row_number().over(w) + offsets(counts)).cast("bigint")
+        dealt = base.repartitionByRange(buckets, *keys)
+        base = checkpoint(dealt.withColumn("_bucket", F.spark_partition_id()))
+    else:
+        base = base.withColumn("_bucket", F.lit(0))
+
+    running = Window.partitionBy("_bucket").orderBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Per result: its value inside the bucket, and the bucket's own total.
+    inside = {position_col: F.count(F.lit(1)).over(running)}
+    inside |= {f"cum_{c}": F.sum(c).over(running) for c in sums}
+    inside |= {f"top_{c}": F.max(c).over(running) for c in maxima}
+    out = base.select("*", *[value.alias(name) for name, value in inside.items()])
+    if buckets == 1:
+        return out.drop("_bucket")
+
+    totals = base.groupBy("_bucket").agg(
+        F.count(F.lit(1)).alias(f"_{position_col}"),
+        *[F.sum(c).alias(f"_cum_{c}") for c in sums],
+        *[F.max(c).alias(f"_top_{c}") for c in maxima],
+    )
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = totals.select(
+        "_bucket",
+        *[(F.max if name.startswith("top_") else F.sum)(f"_{name}").over(earlier).alias(f"_{name}") for name in inside],
     )
-    for c in sums:
-        out = out.withColumn(f"cum_{c}", F.sum(c).over(running) + offsets(sum_totals[c]))
-    return out.drop("_bucket")
+    joined = out.join(before, "_bucket")
+    whole = {
+        name: F.greatest(name, f"_{name}") if name.startswith("top_") else F.col(name) + F.coalesce(f"_{name}", F.lit(0))
+        for name in inside
+    }
+    return joined.select(*df.columns, *[value.alias(name) for name, value in whole.items()])
 
 
 def sequence_within(

@@ -9,6 +9,8 @@ text features and the keyword baseline's quality.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.feature import Word2Vec
 from pyspark.sql import Window
 from pyspark.sql import DataFrame, SparkSession
@@ -26,12 +28,19 @@ from shelfspark.sources.pairs import read_review_pairs
 from shelfspark.sources.reviews import parsed_lines, review_records
 from shelfspark.sources.tables import read_table
 
+REVIEWS_PER_PARTITION = 50_000
+
 
 def records_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed review records, materialised once so the Python parser runs once."""
     return checkpoint(review_records(parsed_lines(spark, data_dir)))
 
 
+def genres_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training records without their text, for jobs that need the genre only."""
+    return checkpoint(train_of(review_records(parsed_lines(spark, data_dir))).select("line_no", "user_id", "category"))
+
+
 def train_of(records: DataFrame) -> DataFrame:
     return records.where(F.col("split") == "train")
 
@@ -74,16 +83,28 @@ def category_svc_job(spark: SparkSession, data_dir: str, **fit_kwargs) -> DataFr
     return scored.select("pair_no", "review_id", F.col("genre_id").cast("int").alias("prediction"))
 
 
-def sentence_embeddings(records: DataFrame, size: int = 64, seed: int = 42, min_count: int = 2) -> DataFrame:
+def sentence_embeddings(records: DataFrame, size: int = 64, seed: int = 42, max_words: int = 100_000) -> DataFrame:
     """Adds ``embedding``: the mean Word2Vec vector of the review's tokens.
 
     Word2Vec is fitted with MLlib on the tokens of all given records; the
-    document vector is MLlib's average of its word vectors.
+    document vector is MLlib's average of its word vectors. Words must occur twice, and more
+    often if over ``max_words`` do, as the driver holds the vocabulary. Each partition of
+    about ``REVIEWS_PER_PARTITION`` reviews trains its own vectors, which MLlib then averages.
     """
     tokens = tx.term_arrays(records, stop_words=[]).withColumn(
         "words", F.filter(F.col("terms"), lambda t: ~F.contains(t, F.lit(" ")))
     )
-    w2v = Word2Vec(vectorSize=size, minCount=min_count, seed=seed, inputCol="words", outputCol="_vec", maxIter=1)
+    counts = tokens.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    rarest = counts.orderBy(F.desc("n")).offset(max_words).select("n").first()
+    w2v = Word2Vec(
+        vectorSize=size,
+        minCount=rarest["n"] + 1 if rarest else 2,
+        numPartitions=math.ceil(tokens.count() / REVIEWS_PER_PARTITION) or 1,
+        seed=seed,
+        inputCol="words",
+        outputCol="_vec",
+        maxIter=1,
+    )
     model = w2v.fit(tokens)
     from pyspark.ml.functions import vector_to_array
 
@@ -129,11 +150,11 @@ def attach_review_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tx.encode_labels(train_of(records_of(spark, data_dir)))
+    return tx.encode_labels(genres_of(spark, data_dir))
 
 
 def class_weights_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tx.class_weights(train_of(records_of(spark, data_dir)))
+    return tx.class_weights(genres_of(spark, data_dir))
 
 
 def keyword_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,4 +207,4 @@ def reader_genre_profile(train_records: DataFrame) -> DataFrame:
 
 
 def reader_genre_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reader_genre_profile(train_of(records_of(spark, data_dir)))
+    return reader_genre_profile(genres_of(spark, data_dir))

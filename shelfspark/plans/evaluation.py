@@ -24,7 +24,7 @@ from shelfspark.operators.ranking import popular_items
 from shelfspark.operators.regression import fit_rating_model, training_data
 from shelfspark.operators.sampling import sample_unread
 from shelfspark.operators.stats import bias_baseline, global_mean, user_mean_baseline
-from shelfspark.plans.category import records_of, train_of
+from shelfspark.plans.category import genres_of, records_of, train_of
 from shelfspark.session import checkpoint, lasting_path
 from shelfspark.sources.ratings import training_ratings
 from shelfspark.sources.tables import read_table
@@ -45,12 +45,12 @@ def labelled_train_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stratified_folds_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = labelled_train_records(spark, data_dir)
+    rows = genres_of(spark, data_dir).where(F.col("category").isNotNull()).select("line_no", "category")
     return splits.stratified_folds(rows, "category", "line_no").select("line_no", "category", "fold")
 
 
 def _split_parts(spark: SparkSession, data_dir: str, cutoff: dt.datetime = splits.DEFAULT_CUTOFF):
-    split = checkpoint(splits.time_split(training_ratings(spark, data_dir), cutoff))
+    split = splits.time_split(training_ratings(spark, data_dir), cutoff)
     train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "test").drop("split")
     return train, test
@@ -214,7 +214,6 @@ def read_labels_after(train: DataFrame, test: DataFrame, seed: int = SEED, only_
 def evaluate_read_time_split_job(spark: SparkSession, data_dir: str, **fit_kwargs) -> DataFrame:
     """Balanced accuracy of the factor model and the popularity baseline on later reads."""
     train, test = _split_parts(spark, data_dir)
-    train = checkpoint(train)
     labelled = checkpoint(read_labels_after(train, test).withColumn("pair_no", F.monotonically_increasing_id()))
     factors = fit_read_factors(train, **fit_kwargs)
     model = read_scores(labelled.select("pair_no", "user_id", "item_id"), train, factors)
@@ -230,10 +229,38 @@ def evaluate_read_time_split_job(spark: SparkSession, data_dir: str, **fit_kwarg
     return a.unionByName(b).select("predictor", "n_pos", "n_neg", "balanced_accuracy")
 
 
+def ablate_model_parts_job(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """What latent factors add to read predictions and biases to rating predictions, judged on later ratings.
+
+    Both settings of a task judge the same rows; everything is fitted on ratings before the cut-off.
+    """
+    train, test = _split_parts(spark, data_dir)
+    labelled = checkpoint(read_labels_after(train, test, seed).withColumn("pair_no", F.monotonically_increasing_id()))
+    rows, held = (df.select("user_id", "item_id", "rating") for df in (train, test))
+
+    def judge_read(setting):
+        factors = fit_read_factors(train, seed=seed) if setting == "full" else None
+        scored = read_scores(labelled, train, factors).withColumn("prediction", (F.col("score") > 0.5).cast("int"))
+        found = binary_balanced_accuracy(scored, "label", "prediction").first()
+        return ("read", setting, "balanced_accuracy", int(found["n_pos"] + found["n_neg"]), float(found["balanced_accuracy"]))
+
+    def judge_rating(setting):
+        model = fit_rating_model(rows, seed=seed, use_bias=setting == "full")
+        found = regression_metrics(model.predict(held), "rating", "prediction").first()
+        return ("rating", setting, "mse", int(found["n"]), float(found["mse"]))
+
+    # Each fit is a long chain of small jobs, so they run side by side.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        runs = [pool.submit(judge_rating, s) for s in ("full", "no_bias")] + [pool.submit(judge_read, s) for s in ("full", "no_factors")]
+        results = [run.result() for run in runs]
+    return spark.createDataFrame(results, "task string, setting string, metric string, n bigint, value double")
+
+
 def evaluate_category_holdout_job(spark: SparkSession, data_dir: str, **fit_kwargs) -> DataFrame:
     """Fold 0 of the stratified folds held out; model and keyword rules scored on it."""
     rows = labelled_train_records(spark, data_dir)
-    folded = checkpoint(splits.stratified_folds(rows, "category", "line_no"))
+    folds = splits.stratified_folds(rows.select("line_no", "category"), "category", "line_no").select("line_no", "fold")
+    folded = rows.join(checkpoint(folds), "line_no")
     train = folded.where(F.col("fold") != 0).drop("fold")
     held = folded.where(F.col("fold") == 0).drop("fold")
     codes = read_table(spark, data_dir, "genre_codes")

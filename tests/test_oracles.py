@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from shelfspark.operators import factors, matrix, ranking, splits, stats
+from shelfspark.operators import factors, history, matrix, ranking, splits, stats
 from shelfspark.plans import baselines, evaluation, rating, read, reports, tasks
 from shelfspark.sources import pairs, ratings
 from tests.oracle import assert_same, duck
@@ -28,6 +28,7 @@ CASES = [
     (reports.reader_activity_report_job, reports.READER_ACTIVITY_REPORT_SQL),
     (rating.pair_features_job, stats.PAIR_FEATURES_SQL),
     (rating.bias_baseline_job, stats.BIAS_BASELINE_SQL),
+    (rating.point_in_time_features_job, history.POINT_IN_TIME_FEATURES_SQL),
     (read.id_dictionary_job, matrix.ID_DICTIONARY_SQL),
     (read.interaction_matrix_job, matrix.INTERACTION_MATRIX_SQL),
     (read.encode_pairs_job, matrix.ENCODE_PAIRS_SQL),

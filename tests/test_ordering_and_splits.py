@@ -16,7 +16,7 @@ def test_sequence_over_many_buckets_equals_python_sort(spark):
     rnd = random.Random(7)
     rows = [(rnd.randint(0, 30), f"id{i:04d}") for i in range(700)]
     df = spark.createDataFrame(rows, "n long, id string")
-    out = sequence(df, [("n", False), ("id", False)], sums=["n"], rows_per_bucket=50, sample_per_bucket=8)
+    out = sequence(df, [("n", False), ("id", False)], sums=["n"], rows_per_bucket=50)
     got = sorted((r["seq"], r["id"], r["cum_n"]) for r in out.collect())
     ordered = sorted(rows, key=lambda r: (-r[0], tuple(-ord(c) for c in r[1])))
     acc, want = 0, []
@@ -26,10 +26,19 @@ def test_sequence_over_many_buckets_equals_python_sort(spark):
     assert got == want
 
 
+def test_features_before_each_rating_with_many_buckets(spark, small_dir):
+    from shelfspark.operators.history import POINT_IN_TIME_FEATURES_SQL, point_in_time_features
+    from shelfspark.sources.ratings import training_ratings
+    from tests.oracle import assert_same, duck
+
+    found = point_in_time_features(training_ratings(spark, small_dir), rows_per_bucket=500)
+    assert_same(found, duck(small_dir), POINT_IN_TIME_FEATURES_SQL)
+
+
 def test_sequence_within_a_dominant_group(spark):
     rows = [("big" if i % 10 else f"g{i % 7}", i) for i in range(600)]
     df = spark.createDataFrame(rows, "g string, k long")
-    out = sequence_within(df, ["g"], [("k", True)], rows_per_bucket=40, sample_per_bucket=8).collect()
+    out = sequence_within(df, ["g"], [("k", True)], rows_per_bucket=40).collect()
     by_group = {}
     for r in out:
         by_group.setdefault(r["g"], []).append((r["k"], r["seq"]))
@@ -52,7 +61,7 @@ def test_random_folds_are_stable_and_balanced(spark):
 def test_stratified_folds_keep_the_mix(spark):
     rows = [(i, ["a", "b", "c"][i % 3] if i % 5 else "a") for i in range(503)]
     df = spark.createDataFrame(rows, "line_no long, category string")
-    out = stratified_folds(df, "category", "line_no", rows_per_bucket=60, sample_per_bucket=8).collect()
+    out = stratified_folds(df, "category", "line_no", rows_per_bucket=60).collect()
     per = Counter((r["category"], r["fold"]) for r in out)
     for c in "abc":
         sizes = [per[(c, f)] for f in range(5)]
