@@ -141,7 +141,7 @@ def grid_search(
     grid=GRID,
     k: int = 5,
     seed: int = SEED,
-    parallelism: int = 5,
+    parallelism: int = 16,
 ) -> DataFrame:
     """Cross-validated mse of every (trees, depth, rate) setting, appended to an experiments table.
 
