@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.llm.worker import free_worker
+
 #: q-grams are hashed by doubling, so q is a power of two.
 Q = 8
 #: Characters of a document, or of passages in a block, that are handled at once.
@@ -200,6 +202,7 @@ def find_contamination(
         shared = session.sparkContext.broadcast(index_passages(block, edit_rate))
 
         def search(batches: Iterable[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            free_worker()
             for batch in batches:
                 met = [(i, *hit) for i, text in enumerate(batch.column(1)) for hit in find_passages(text.as_py(), shared.value)]
                 if met:

@@ -19,10 +19,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfspark.llm.worker import keep_in_worker
+
 LONGEST = 5
 UNKNOWN = "und"
 #: The scores of this many tokens are kept by a task before it starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 
 
 @dataclass
@@ -168,17 +170,6 @@ class LanguageScorer:
         return self.model.languages[int(total.argmax())], float(chances.max() / chances.sum())
 
 
-#: The scorer that this Python worker used last. Spark reuses workers, so later tasks start with what it remembers.
-_last: dict[str, LanguageScorer] = {}
-
-
-def _scorer(model: LanguageModel) -> LanguageScorer:
-    if model.key not in _last:
-        _last.clear()
-        _last[model.key] = LanguageScorer(model)
-    return _last[model.key]
-
-
 def predicted_language(model: LanguageModel, docs: DataFrame) -> Column:
     """A function of a text column of ``docs``: (lang, score) as a struct, computed in Arrow batches."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -186,7 +177,8 @@ def predicted_language(model: LanguageModel, docs: DataFrame) -> Column:
 
     @F.arrow_udf(kind)
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        scorer = _scorer(shared.value)
+        model = shared.value
+        scorer = keep_in_worker(model.key, lambda: LanguageScorer(model))
         for texts in batches:
             found = [scorer.predict(text.as_py()) for text in texts]
             yield pa.StructArray.from_arrays(

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from base64 import b64decode
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +20,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.llm.worker import keep_in_worker
+
 #: How the byte-level vocabularies split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -70,9 +71,8 @@ def best_fit_decreasing(sizes: list[int], length: int) -> list[list[int]]:
     return packs
 
 
-@lru_cache(maxsize=1)
 def byte_tokenizer(ranks: bytes):
-    """The tokenizer of a .tiktoken rank file's content, kept by a Python worker between tasks."""
+    """The tokenizer of a .tiktoken rank file's content."""
     from tiktoken import Encoding
 
     table = {b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
@@ -106,7 +106,9 @@ def pack_documents(
     id_type = rows.schema["id"].dataType.simpleString()
 
     def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, segments, held, done = byte_tokenizer(shared.value), [], 0, 0
+        table = shared.value
+        tokenizer = keep_in_worker(table, lambda: byte_tokenizer(table))
+        segments, held, done = [], 0, 0
         first = TaskContext.get().partitionId() << 32
         for batch in batches:
             for doc, text in zip(batch.column(0), batch.column(1)):

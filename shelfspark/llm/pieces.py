@@ -19,7 +19,6 @@ import heapq
 import re
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
 from hashlib import sha256
 from itertools import chain
 
@@ -28,13 +27,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.llm.worker import keep_in_worker
+
 SPACE = "▁"
 LETTER = r"[^\W\d_²³¹¼-¾]"
 OTHER = rf"(?:(?!{LETTER})[^{SPACE}])"
 TOKEN = re.compile(rf"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 LONG = 32
 #: A worker forgets its tokens beyond this number, and never keeps one longer than LONG.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 NEVER = np.iinfo(np.int32).max
 
 
@@ -193,13 +194,7 @@ class PieceCodec:
         return self.library.decode(ids)
 
 
-@lru_cache(maxsize=1)
-def codec(model: bytes) -> PieceCodec:
-    """The codec that this Python worker keeps between tasks."""
-    return PieceCodec(model)
-
-
-def _in_portions(column: pa.Array, chars: int = 2_000_000) -> Iterator[list[str]]:
+def _in_portions(column: pa.Array, chars: int = 1_000_000) -> Iterator[list[str]]:
     """The texts of an Arrow column, null as empty, in lists of about ``chars`` characters."""
     portion, size = [], 0
     for value in column:
@@ -217,7 +212,8 @@ def _per_text(docs: DataFrame, model: bytes, id_col: str, text_col: str, schema:
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = codec(shared.value)
+        model = shared.value
+        own = keep_in_worker(model, lambda: PieceCodec(model))
         names = [field.split()[0] for field in schema.split(", ")]
         for batch in batches:
             at = 0

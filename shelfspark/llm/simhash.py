@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.llm.components import connected_components
+from shelfspark.llm.worker import free_worker
 from shelfspark.session import checkpoint
 
 SHARD_SIZE = 2048
@@ -64,6 +65,7 @@ def fingerprints(docs: DataFrame, id_col: str, text_col: str, words_per_shingle:
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("body"))
 
     def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_worker()
         for batch in batches:
             found = [fingerprint(body.as_py(), words_per_shingle) for body in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.int64())], ["id", "fp"])
