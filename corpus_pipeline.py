@@ -17,7 +17,14 @@ from shelfspark.llm.language import UNKNOWN, fit_language_model, predicted_langu
 from shelfspark.llm.line_dedup import deduplicate_lines
 from shelfspark.llm.pieces import encode_documents
 from shelfspark.llm.simhash import group_near_duplicates
-from shelfspark.session import scratch_path
+from shelfspark.session import RECOMMENDED_CONF, scratch_path
+
+ARROW_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def hand_over_in_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python a few MB at a time, as whole documents make Spark's default batches large."""
+    spark.conf.set(ARROW_BATCH, RECOMMENDED_CONF[ARROW_BATCH])
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,6 +33,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Texts without letters go, and so do those with no word or letter that any of the languages has:
     all languages are then equally likely.
     """
+    hand_over_in_small_batches(spark)
     model = fit_language_model(docs)
     found = predicted_language(model, docs)(F.col("text"))
     even = 1 / len(model.languages) + 1e-6 if len(model.languages) > 1 else 0.0
@@ -43,6 +51,7 @@ def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
     Documents without an id can't be told apart and all stay.
     """
+    hand_over_in_small_batches(spark)
     groups = group_near_duplicates(docs, words_per_shingle=4, radius=4)
     first = groups.where("doc_id = component_id").select("doc_id").distinct()
     named = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
@@ -51,6 +60,7 @@ def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
+    hand_over_in_small_batches(spark)
     leaks = find_contamination(docs, read_corpus_table(spark, sf_dir, "benchmark"))
     leaking = leaks.select(F.col("doc_id").alias("leaking_id")).distinct()
     return docs.join(leaking, docs["doc_id"].eqNullSafe(leaking["leaking_id"]), "left_anti")
@@ -58,6 +68,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """(doc_id, ids): the SentencePiece ids of each document."""
+    hand_over_in_small_batches(spark)
     return encode_documents(docs, read_tokenizer("piece_bpe_32k.model"))
 
 

@@ -13,13 +13,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are designed for: adaptive execution re-plans joins and
-# splits skewed partitions at run time; timestamps are handled in UTC.
+# splits skewed partitions at run time; timestamps are handled in UTC. Texts go to
+# Python in batches of a few MB: Spark's default of 10,000 rows takes tens of MB a task.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
 }
 
 
