@@ -125,6 +125,28 @@ def test_repeated_passages_leave_all_but_the_first_document(spark):
     assert got[104].text == "own words"
 
 
+def test_shared_runs_of_short_lines_go_whole(spark):
+    rng = random.Random(11)
+    line = lambda n: " ".join(f"w{rng.randint(0, 10**9)}" for _ in range(n))
+    runs = [[line(rng.choice([1, 4, 12, 30])) for _ in range(size)] for size in (5, 7, 20, 60) for _ in range(10)]
+    runs = [run for run in runs if sum(len(x.split()) for x in run) >= 50]
+    rows, want = [], {}
+    for i, run in enumerate(runs):
+        for copy in range(3):
+            above, below = [line(3), line(9)], [line(8), line(2)]
+            rows.append((10 * i + copy, "\n".join(above + run + below)))
+            want[10 * i + copy] = "\n".join(above + (run if copy == 0 else []) + below)
+    rows += [(1000, "\n".join(runs[0])), (1001, "\n\n".join(runs[1]) + "\n")]  # nothing but a copy, the second with blank lines
+    want |= {1000: "", 1001: ""}
+    got = {r.doc_id: r.text for r in line_dedup.deduplicate_lines(frame(spark, rows)).collect()}
+    assert len(runs) > 30 and got == want
+
+
+def test_a_line_repeated_in_a_row_keeps_one_whole_passage(spark):
+    got = line_dedup.deduplicate_lines(frame(spark, [(1, "\n".join(["one two three four five six"] * 30))])).first()
+    assert got.text == "\n".join(["one two three four five six"] * 4)
+
+
 def test_a_document_keeps_its_first_copy(spark):
     long = " ".join(f"v{i}" for i in range(80))
     got = line_dedup.deduplicate_lines(frame(spark, [(1, f"{long}\nmiddle\n{long}")])).first()
