@@ -8,6 +8,7 @@ and so on. A text's scores are the sums over its words.
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from collections.abc import Iterable, Iterator
@@ -43,18 +44,24 @@ def fit_language_model(
     labelled: DataFrame,
     text_col: str = "text",
     lang_col: str = "lang",
-    max_rows: int = 5_000,
+    texts_per_language: int = 3_000,
     max_words: int = 40_000,
     max_grams: int = 40_000,
 ) -> LanguageModel:
-    """Learn from up to about ``max_rows`` rows of ``labelled``, chosen by a hash of the text.
+    """Learn from up to about ``texts_per_language`` different texts of each language, chosen by a hash of the text.
 
-    The model keeps the ``max_words`` most frequent words and ``max_grams`` n-grams of each
+    Every language that has a text is learned, however rare it is in ``labelled``. How common a
+    language is counts by all its rows. The model keeps the ``max_words`` most frequent words and ``max_grams`` n-grams of each
     language, which bounds its size. Rows with a null text or language teach nothing.
     """
     known = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
-    share = min(1.0, max_rows / max(1, known.count()))
-    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < round(1_000_000 * share))
+    hashed = known.select("lang", F.xxhash64("text").alias("hash")).groupBy("lang")
+    found = hashed.agg(F.count(F.lit(1)).alias("n"), F.approx_count_distinct("hash").alias("texts"), F.min("hash").alias("least")).collect()
+    counts = {r.lang: r.n for r in found}
+    # The text with the least hash is always in.
+    highest = {r.lang: max(r.least, int(2**64 * min(1.0, texts_per_language / max(1, r.texts))) - 2**63 - 1) for r in found}
+    limits = F.from_json(F.lit(json.dumps(highest)), "map<string,bigint>")
+    sample = known.where(F.xxhash64("text") <= limits[F.col("lang")]).distinct()
     words = (
         sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0)).alias("item"))
         .groupBy("lang", "item")
@@ -76,7 +83,6 @@ def fit_language_model(
     rows = _most_frequent(words, max_words).withColumn("gram", F.lit(False)).unionByName(
         _most_frequent(grams, max_grams).withColumn("gram", F.lit(True))
     ).toPandas()
-    counts = {r.lang: r.n for r in sample.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     languages = sorted(counts)
     column = {lang: i for i, lang in enumerate(languages)}
     tables, vectors = [], [np.zeros((0, len(languages)))]

@@ -29,6 +29,17 @@ def test_languages_of_unseen_texts(spark):
     assert got[904].lang_pred == "aa" and 0 <= got[904].score <= 1
 
 
+def test_rare_languages_are_learned_from_a_large_table(spark):
+    common = spark.range(60_000).select(F.concat(F.lit("mala kato "), F.col("id")).alias("text"), F.lit("common").alias("lang"))
+    copies = spark.range(20_000).select(F.lit("zuzu wiwi").alias("text"), F.lit("copies").alias("lang"))
+    rare = [(f"{letter * 3} {letter * 5} " * 10, f"rare {letter}") for letter in "бгджλπσω"]
+    model = language.fit_language_model(common.union(copies).union(spark.createDataFrame(rare, "text string, lang string")))
+    assert model.languages == sorted(["common", "copies"] + [lang for _, lang in rare])
+    docs = spark.createDataFrame(list(enumerate(text for text, _ in rare)), "doc_id long, text string")
+    got = {r.doc_id: r.lang_pred for r in language.identify_languages(docs, model).collect()}
+    assert got == dict(enumerate(lang for _, lang in rare))
+
+
 def test_language_without_training_rows(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string")
     model = language.fit_language_model(empty)
