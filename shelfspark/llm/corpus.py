@@ -27,3 +27,9 @@ def lower_ascii(text: Column) -> Column:
 def is_held_out(doc_id: Column) -> Column:
     """True for the fifth of the documents that no model here learns from."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
+
+
+def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """About ``size`` rows of ``rows``, or all if there are fewer, chosen by a hash of ``key`` and so the same each time."""
+    share = min(1.0, size / max(1, rows.count()))
+    return rows.where(F.pmod(F.xxhash64(key), F.lit(1 << 30)) < int(share * (1 << 30)))

@@ -7,10 +7,24 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.llm import decontamination, exact_dedup, language, line_dedup, packing, pieces, quality, simhash, url_filter
-from shelfspark.llm.corpus import is_held_out, read_corpus_table
+from shelfspark.llm import (
+    decontamination,
+    exact_dedup,
+    language,
+    lexical_search,
+    line_dedup,
+    packing,
+    pieces,
+    quality,
+    quality_rules,
+    simhash,
+    url_filter,
+)
+from shelfspark.llm.corpus import bounded_sample, is_held_out, read_corpus_table
 from shelfspark.session import checkpoint
 
+#: Documents labelled as good that show what a trusted text is like; their ids are broadcast.
+TRUSTED_DOCUMENTS = 100_000
 #: Sections of the crawl that are known to be wanted or not.
 URL_RULES = (
     ("com/", "allow"),
@@ -83,3 +97,18 @@ def benchmark_passages_in_documents(spark: SparkSession, data_dir: str) -> DataF
     """Which documents hold which benchmark passages, where, and with how many edits."""
     docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return decontamination.find_contamination(docs, benchmark)
+
+
+def rule_checked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents pass the quality rules; those labelled as good are the trusted ones."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    good = read_corpus_table(spark, data_dir, "labels").where("quality = 1").select("doc_id").distinct()
+    trusted = bounded_sample(good, "doc_id", TRUSTED_DOCUMENTS).withColumn("trusted", F.lit(True))
+    ratios = quality_rules.fit_resemblance(docs.join(F.broadcast(trusted), "doc_id", "left"), F.col("trusted"))
+    return quality_rules.apply_quality_rules(docs, ratios)
+
+
+def documents_for_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return lexical_search.rank_documents(docs, benchmark)
