@@ -20,10 +20,10 @@ from shelfspark.functions.keywords import keyword_genre
 from shelfspark.functions.text import clean_text
 from shelfspark.operators import sketches
 from shelfspark.operators import text as tx
-from shelfspark.operators.classify import fit_category_model, fit_category_svc, fit_embedding_model
+from shelfspark.operators.classify import CategoryModel, fit_category_model, fit_category_svc, fit_embedding_model, load_category_model
 from shelfspark.operators.metrics import classification_summary
 from shelfspark.plans.common import publish
-from shelfspark.session import checkpoint
+from shelfspark.session import checkpoint, path_exists
 from shelfspark.sources.pairs import read_review_pairs
 from shelfspark.sources.reviews import parsed_lines, review_records
 from shelfspark.sources.tables import read_table
@@ -67,6 +67,14 @@ def predict_category(spark: SparkSession, data_dir: str, output_dir: str | None
     return publish(out, "category", output_dir)
 
 
+def saved_category_model(spark: SparkSession, data_dir: str, model_dir: str, **fit_kwargs) -> CategoryModel:
+    """The genre model stored in ``model_dir``; only if there is none yet, it is trained on ``data_dir`` and stored."""
+    if not path_exists(spark, f"{model_dir}/codes/_SUCCESS"):
+        train = train_of(records_of(spark, data_dir))
+        fit_category_model(train, read_table(spark, data_dir, "genre_codes"), **fit_kwargs).save(model_dir)
+    return load_category_model(spark, model_dir)
+
+
 def category_model_job(spark: SparkSession, data_dir: str, **fit_kwargs) -> DataFrame:
     """line_no, review_id, genre_id and its probability for every test record."""
     records = records_of(spark, data_dir)

@@ -22,6 +22,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfspark.session import path_exists
 from shelfspark.sources.ratings import is_valid_rating, normalize_ratings
 from shelfspark.sources.tables import RATINGS_SCHEMA
 
@@ -36,11 +37,6 @@ def utc_month(ts: Column) -> Column:
     return F.trunc(day, "month")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
-
-
 def book_popularity_stream(
     spark: SparkSession,
     landing_dir: str,
@@ -62,7 +58,7 @@ def book_popularity_stream(
         try:
             if "max_ts" not in seen:
                 seen["max_ts"] = None
-                if _exists(spark, progress_dir):
+                if path_exists(spark, progress_dir):
                     earlier = spark.read.parquet(progress_dir).where(F.col("batch_id") < batch_id)
                     seen["max_ts"] = earlier.agg(F.max("max_ts_micros")).first()[0]
             watermark = seen["max_ts"] - delay_micros if seen["max_ts"] is not None else None
