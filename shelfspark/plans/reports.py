@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.operators import ranking, sketches, stats
+from shelfspark.operators import charts, ranking, sketches, stats
 from shelfspark.sources.pairs import read_item_pairs
 from shelfspark.sources.ratings import read_raw_ratings, training_ratings
 from shelfspark.streaming.popularity import utc_month
@@ -43,6 +43,10 @@ def popular_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.popular_items(training_ratings(spark, data_dir))
 
 
+def chart_run_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return charts.chart_run_ratings(training_ratings(spark, data_dir))
+
+
 def popularity_coverage_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.coverage_curve(training_ratings(spark, data_dir))
 

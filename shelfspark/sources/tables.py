@@ -1,8 +1,8 @@
 """Declared schemas of the raw inputs and a reader for a data folder.
 
 A data folder holds one Parquet table per input: ``book_ratings``,
-``review_lines``, ``pairs_read``, ``pairs_rating``, ``pairs_category`` and
-``genre_codes``. Every table is read with a declared schema (ids are always
+``review_lines``, ``pairs_read``, ``pairs_rating``, ``pairs_category``,
+``genre_codes`` and the site's ``events``. Every table is read with a declared schema (ids are always
 strings), so a drifting file fails loudly instead of changing types.
 """
 
@@ -52,6 +52,15 @@ GENRE_CODES_SCHEMA = T.StructType(
     ]
 )
 
+EVENTS_SCHEMA = T.StructType(
+    [
+        T.StructField("event_id", T.LongType()),
+        T.StructField("ts", T.TimestampNTZType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("event_type", T.StringType()),
+    ]
+)
+
 SCHEMAS = {
     "book_ratings": RATINGS_SCHEMA,
     "review_lines": REVIEW_LINES_SCHEMA,
@@ -59,6 +68,7 @@ SCHEMAS = {
     "pairs_rating": ITEM_PAIRS_SCHEMA,
     "pairs_category": REVIEW_PAIRS_SCHEMA,
     "genre_codes": GENRE_CODES_SCHEMA,
+    "events": EVENTS_SCHEMA,
 }
 
 

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("book_ratings", "review_lines", "pairs_read", "pairs_rating", "pairs_category", "genre_codes")
+TABLES = ("book_ratings", "review_lines", "pairs_read", "pairs_rating", "pairs_category", "genre_codes", "events")
 
 
 def duck(data_dir: str):

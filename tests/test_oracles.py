@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from shelfspark.operators import factors, history, matrix, overlap, ranking, splits, stats
-from shelfspark.plans import baselines, evaluation, rating, read, recommend, reports, tasks
+from shelfspark.operators import charts, events, factors, history, matrix, overlap, ranking, splits, stats
+from shelfspark.plans import activity, baselines, evaluation, rating, read, recommend, reports, tasks
 from shelfspark.sources import pairs, ratings
 from tests.oracle import assert_same, duck
 
@@ -29,6 +29,9 @@ CASES = [
     (rating.pair_features_job, stats.PAIR_FEATURES_SQL),
     (rating.bias_baseline_job, stats.BIAS_BASELINE_SQL),
     (rating.point_in_time_features_job, history.POINT_IN_TIME_FEATURES_SQL),
+    (rating.recent_book_ratings_job, history.RECENT_RATINGS_SQL),
+    (reports.chart_run_ratings_job, charts.CHART_RUN_RATINGS_SQL),
+    (activity.previous_other_event_job, events.PREVIOUS_OTHER_EVENT_SQL),
     (recommend.also_read_books, overlap.ALSO_READ_SQL),
     (read.id_dictionary_job, matrix.ID_DICTIONARY_SQL),
     (read.interaction_matrix_job, matrix.INTERACTION_MATRIX_SQL),
