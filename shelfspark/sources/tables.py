@@ -2,7 +2,7 @@
 
 A data folder holds one Parquet table per input: ``book_ratings``,
 ``review_lines``, ``pairs_read``, ``pairs_rating``, ``pairs_category``,
-``genre_codes`` and the site's ``events``. Every table is read with a declared schema (ids are always
+``genre_codes``, ``review_books`` (which book a review is about) and the site's ``events``. Every table is read with a declared schema (ids are always
 strings), so a drifting file fails loudly instead of changing types.
 """
 
@@ -52,6 +52,14 @@ GENRE_CODES_SCHEMA = T.StructType(
     ]
 )
 
+REVIEW_BOOKS_SCHEMA = T.StructType(
+    [
+        T.StructField("link_no", T.LongType()),
+        T.StructField("reviewID", T.StringType()),
+        T.StructField("bookID", T.StringType()),
+    ]
+)
+
 EVENTS_SCHEMA = T.StructType(
     [
         T.StructField("event_id", T.LongType()),
@@ -68,6 +76,7 @@ SCHEMAS = {
     "pairs_rating": ITEM_PAIRS_SCHEMA,
     "pairs_category": REVIEW_PAIRS_SCHEMA,
     "genre_codes": GENRE_CODES_SCHEMA,
+    "review_books": REVIEW_BOOKS_SCHEMA,
     "events": EVENTS_SCHEMA,
 }
 

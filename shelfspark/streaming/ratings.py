@@ -10,6 +10,8 @@ its partial output: no row is lost or written twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,10 +94,15 @@ def file_partials(valid: DataFrame) -> DataFrame:
 
 
 def merge_rating_files(spark: SparkSession, valid: DataFrame, table_dir: str) -> list[int]:
-    """Merge every not-yet-merged arrival file of ``valid`` into the table at ``table_dir``.
+    """Merge every not-yet-merged arrival file of ``valid`` into the latest-rating table at ``table_dir``."""
+    return merge_new_files(spark, valid, table_dir, file_partials)
+
+
+def merge_new_files(spark: SparkSession, valid: DataFrame, table_dir: str, summarise: Callable[[DataFrame], DataFrame]) -> list[int]:
+    """Add what ``summarise`` makes of every not-yet-merged arrival file of ``valid`` to the table at ``table_dir``.
 
-    The table is log-structured: ``files/file_no=F`` holds file F's per-pair
-    partial (written with overwrite, so re-merging F changes nothing) and
+    The table is log-structured: ``files/file_no=F`` holds file F's
+    summary (written with overwrite, so re-merging F changes nothing) and
     ``merged/`` records the merged file numbers for restarts. A stop
     between the two writes only causes F to be merged again identically.
     Returns the newly merged file numbers.
@@ -113,7 +120,7 @@ def merge_rating_files(spark: SparkSession, valid: DataFrame, table_dir: str) ->
         return []
     rows = valid.where(F.col("file_no").isin(new_files))
     (
-        file_partials(rows)
+        summarise(rows)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("file_no")
