@@ -2,7 +2,8 @@
 
 A data folder holds one Parquet table per input: ``book_ratings``,
 ``review_lines``, ``pairs_read``, ``pairs_rating``, ``pairs_category``,
-``genre_codes``, ``review_books`` (which book a review is about) and the site's ``events``. Every table is read with a declared schema (ids are always
+``genre_codes``, ``review_books`` (which book a review is about), ``embeddings``
+of review texts and the site's ``events``. Every table is read with a declared schema (ids are always
 strings), so a drifting file fails loudly instead of changing types.
 """
 
@@ -60,6 +61,13 @@ REVIEW_BOOKS_SCHEMA = T.StructType(
     ]
 )
 
+EMBEDDINGS_SCHEMA = T.StructType(
+    [
+        T.StructField("vec_id", T.LongType()),
+        T.StructField("embedding", T.ArrayType(T.FloatType())),
+    ]
+)
+
 EVENTS_SCHEMA = T.StructType(
     [
         T.StructField("event_id", T.LongType()),
@@ -77,6 +85,7 @@ SCHEMAS = {
     "pairs_category": REVIEW_PAIRS_SCHEMA,
     "genre_codes": GENRE_CODES_SCHEMA,
     "review_books": REVIEW_BOOKS_SCHEMA,
+    "embeddings": EMBEDDINGS_SCHEMA,
     "events": EVENTS_SCHEMA,
 }
 
