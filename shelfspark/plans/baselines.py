@@ -16,6 +16,7 @@ from shelfspark.operators.ranking import popular_items
 from shelfspark.operators.stats import user_mean_baseline
 from shelfspark.operators.text import attach_review_text
 from shelfspark.plans.common import publish
+from shelfspark.session import checkpoint
 from shelfspark.sources.pairs import read_item_pairs, read_review_pairs
 from shelfspark.sources.ratings import training_ratings
 from shelfspark.sources.reviews import parsed_reviews
@@ -23,7 +24,8 @@ from shelfspark.sources.reviews import parsed_reviews
 
 def popularity_predictions(pairs: DataFrame, train: DataFrame) -> DataFrame:
     """prediction = 1 when the pair's book is in the popular set, else 0."""
-    popular = popular_items(train).select("item_id", F.lit(1).alias("_hit"))
+    # Stored for the join, so that adaptive execution can split a best-seller's pairs.
+    popular = checkpoint(popular_items(train).select("item_id", F.lit(1).alias("_hit")))
     return pairs.join(popular, "item_id", "left").select(
         *pairs.columns, F.coalesce(F.col("_hit"), F.lit(0)).cast("int").alias("prediction")
     )

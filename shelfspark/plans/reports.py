@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.operators import charts, ranking, sketches, stats
+from shelfspark.session import checkpoint
 from shelfspark.sources.pairs import read_item_pairs
 from shelfspark.sources.ratings import read_raw_ratings, training_ratings
 from shelfspark.streaming.popularity import utc_month
@@ -51,11 +52,9 @@ def popularity_coverage_curve_job(spark: SparkSession, data_dir: str) -> DataFra
     return ranking.coverage_curve(training_ratings(spark, data_dir))
 
 
-def cold_start_counts(pairs: DataFrame, train: DataFrame, file: str) -> DataFrame:
-    """pairs, unknown_user, unknown_item, both_unknown for one pairs table."""
-    users = train.select("user_id").distinct().withColumn("_ku", F.lit(True))
-    items = train.select("item_id").distinct().withColumn("_ki", F.lit(True))
-    flagged = pairs.join(users, "user_id", "left").join(items, "item_id", "left")
+def cold_start_counts(pairs: DataFrame, users: DataFrame, items: DataFrame, file: str) -> DataFrame:
+    """pairs, unknown_user, unknown_item, both_unknown for one pairs table; ``users`` and ``items`` hold the known ids."""
+    flagged = pairs.join(users.withColumn("_ku", F.lit(True)), "user_id", "left").join(items.withColumn("_ki", F.lit(True)), "item_id", "left")
     unknown_user = F.col("_ku").isNull()
     unknown_item = F.col("_ki").isNull()
     return flagged.agg(
@@ -69,8 +68,10 @@ def cold_start_counts(pairs: DataFrame, train: DataFrame, file: str) -> DataFram
 
 def cold_start_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     train = training_ratings(spark, data_dir)
-    read = cold_start_counts(read_item_pairs(spark, data_dir, "pairs_read"), train, "read")
-    rating = cold_start_counts(read_item_pairs(spark, data_dir, "pairs_rating"), train, "rating")
+    # Stored once for both files, and so that the join can split a best-seller's pairs.
+    known = [checkpoint(train.select(key).distinct()) for key in ("user_id", "item_id")]
+    read = cold_start_counts(read_item_pairs(spark, data_dir, "pairs_read"), *known, "read")
+    rating = cold_start_counts(read_item_pairs(spark, data_dir, "pairs_rating"), *known, "rating")
     return read.unionByName(rating)
 
 

@@ -1,81 +1,27 @@
 """Staging of the cleaned ratings as a Parquet table, reused while the source is unchanged.
 
-Layout below ``stage_dir``:
-
-* ``stages/<id>/``  one complete cleaned copy per staging run (Spark writes
-  ``_SUCCESS`` only after every part file is in place);
-* ``CURRENT``       a small JSON pointer naming the stage id and the source
-  manifest it was built from, replaced by an atomic rename.
-
-A run reuses the stage named by ``CURRENT`` when the source manifest (path,
-size and modification time of every source file) is unchanged and the
-stage is complete. Otherwise it writes a new stage and only then moves the
-pointer, so a run stopped half-way leaves the old pointer (or none) and its
-partial folder is never read.
+Each state of the source has a folder of its own below ``stage_dir``, named by a digest of path,
+size and modification time of all source files. Spark writes ``_SUCCESS`` there once every part is in
+place, so a run that was stopped half-way is done again, and older states stay readable.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfspark.session import path_exists
 from shelfspark.sources.ratings import valid_ratings
 from shelfspark.sources.tables import RATINGS_SCHEMA
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jvm, jpath, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def source_manifest(spark: SparkSession, source: str) -> list[list]:
-    """[path, size, modification time] of every data file under ``source``, sorted."""
-    jvm, jpath, fs = _fs(spark, source)
-    files = fs.listFiles(jpath, True)
-    out = []
-    while files.hasNext():
-        status = files.next()
-        name = status.getPath().getName()
-        if name.startswith(".") or name.startswith("_"):
-            continue
-        out.append([status.getPath().toString(), int(status.getLen()), int(status.getModificationTime())])
-    return sorted(out)
-
-
-def _read_pointer(spark: SparkSession, stage_dir: str) -> dict | None:
-    jvm, jpath, fs = _fs(spark, f"{stage_dir}/CURRENT")
-    if not fs.exists(jpath):
-        return None
-    stream = fs.open(jpath)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        text = reader.readLine()
-    finally:
-        stream.close()
-    return json.loads(text) if text else None
-
-
-def _write_pointer(spark: SparkSession, stage_dir: str, pointer: dict) -> None:
-    jvm, target, fs = _fs(spark, f"{stage_dir}/CURRENT")
-    temp = jvm.org.apache.hadoop.fs.Path(f"{stage_dir}/_CURRENT.{uuid.uuid4().hex[:12]}")
-    out = fs.create(temp, False)
-    try:
-        out.write(bytearray(json.dumps(pointer).encode("utf-8")))
-    finally:
-        out.close()
-    fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
-    rename_option = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
-    options = spark.sparkContext._gateway.new_array(rename_option, 1)
-    options[0] = rename_option.OVERWRITE
-    fc.rename(temp, target, options)
-
-
-def _complete(spark: SparkSession, folder: str) -> bool:
-    _, jpath, fs = _fs(spark, f"{folder}/_SUCCESS")
-    return bool(fs.exists(jpath))
+def source_digest(spark: SparkSession, source: str) -> str:
+    """A name for the present state of the files below ``source``, whose content is not read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source)
+    state = ["path", "length", "modificationTime"]
+    digests = [F.bit_xor(F.xxhash64(F.lit(seed), *state)) for seed in (0, 1)]
+    count, *found = files.select(*state).agg(F.count(F.lit(1)), *digests).first()
+    return "-".join(f"{(value or 0) & (1 << 64) - 1:016x}" for value in (count, *found))
 
 
 def clean_ratings(spark: SparkSession, source: str) -> DataFrame:
@@ -87,14 +33,8 @@ def stage_ratings(spark: SparkSession, source: str, stage_dir: str, enabled: boo
     """Cleaned ratings of ``source`` and how they were obtained: 'direct', 'reused' or 'staged'."""
     if not enabled:
         return clean_ratings(spark, source), "direct"
-    manifest = source_manifest(spark, source)
-    pointer = _read_pointer(spark, stage_dir)
-    if pointer and pointer.get("manifest") == manifest:
-        folder = f"{stage_dir}/stages/{pointer['stage']}"
-        if _complete(spark, folder):
-            return spark.read.parquet(folder), "reused"
-    stage = uuid.uuid4().hex
-    folder = f"{stage_dir}/stages/{stage}"
-    clean_ratings(spark, source).write.mode("errorifexists").parquet(folder)
-    _write_pointer(spark, stage_dir, {"stage": stage, "manifest": manifest, "source": source})
-    return spark.read.parquet(folder), "staged"
+    folder = f"{stage_dir}/{source_digest(spark, source)}"
+    reused = path_exists(spark, f"{folder}/_SUCCESS")
+    if not reused:
+        clean_ratings(spark, source).write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder), "reused" if reused else "staged"

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from shelfspark.operators import sketches
+from shelfspark.operators.factors import batch_popularity
 from shelfspark.operators.stats import pair_features
+from shelfspark.plans.baselines import popularity_predictions
 from shelfspark.plans.read_alternatives import step_value
 from shelfspark.sources.literal import parse_line
 from shelfspark.sources.predictions import read_predictions, write_predictions
@@ -54,9 +56,9 @@ def test_a_best_sellers_pairs_are_split(spark):
             spark.conf.set(key, value)
         book = F.when(F.col("id") % 2 == 0, "best").otherwise(F.concat(F.lit("b"), F.col("id") % 900))
         log = spark.range(0, 40_000, 1, 8).select(F.concat(F.lit("u"), F.col("id") % 5000).alias("user_id"), book.alias("item_id"), F.lit(3).alias("rating"))
-        joined = pair_features(log, log)
-        joined.collect()
-        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+        for joined in (pair_features(log, log), batch_popularity(log, log), popularity_predictions(log, log)):
+            joined.collect()
+            assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)

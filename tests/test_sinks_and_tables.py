@@ -63,10 +63,11 @@ def test_stage_reuse_and_restage(spark, small_dir, tmp_out):
     os.utime(source, (1, 1))
     _, how4 = stage_ratings(spark, source, stage_dir)
     assert how4 == "staged"
-    # A stage folder without a pointer (a stopped run) is never reused.
-    os.makedirs(os.path.join(stage_dir, "stages", "partial"))
-    _, how5 = stage_ratings(spark, source, stage_dir)
-    assert how5 == "reused"
+    # A stage without its mark of success (a stopped run) is never reused.
+    for stage in os.listdir(stage_dir):
+        os.remove(os.path.join(stage_dir, stage, "_SUCCESS"))
+    again, how5 = stage_ratings(spark, source, stage_dir)
+    assert how5 == "staged" and again.count() == direct.count()
 
 
 def test_merging_files_is_idempotent_and_order_free(spark, odd_dir, tmp_out):
