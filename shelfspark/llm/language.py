@@ -26,6 +26,8 @@ LONGEST = 5
 UNKNOWN = "und"
 #: The scores of this many tokens are kept by a task before it starts afresh.
 REMEMBERED = 150_000
+#: Places in a string are counted from its start each time, so words longer than this are taken apart first.
+LONG_WORD = 500
 
 
 @dataclass
@@ -68,13 +70,7 @@ def fit_language_model(
         .agg(F.count(F.lit(1)).alias("n"))
     )
     marked = F.concat(F.lit(" "), F.col("item"), F.lit(" "))
-    cut = [
-        F.when(
-            F.char_length(marked) >= size,
-            F.transform(F.sequence(F.lit(1), F.char_length(marked) - size + 1), lambda i, size=size: F.substring(marked, i, F.lit(size))),
-        )
-        for size in range(1, LONGEST + 1)
-    ]
+    cut = [_grams(marked, size) for size in range(1, LONGEST + 1)]
     grams = (
         words.select("lang", "n", F.explode(F.flatten(F.array_compact(F.array(*cut)))).alias("item"))
         .groupBy("lang", "item")
@@ -97,6 +93,19 @@ def fit_language_model(
     return LanguageModel(uuid.uuid4().hex, languages, np.log(priors / max(1, priors.sum())), *tables, np.concatenate(vectors))
 
 
+def _grams(word: Column, size: int) -> Column:
+    """Every ``size`` neighbouring letters of ``word``; null if it has fewer."""
+    starts = F.sequence(F.lit(1), F.char_length(word) - size + 1)
+    short = F.transform(starts, lambda i: F.substring(word, i, F.lit(size)))
+    letters = F.split(word, F.lit(""))
+    grams = letters
+    for shift in range(1, size):
+        later = F.slice(letters, F.lit(shift + 1), F.size(letters))
+        grams = F.zip_with(grams, later, lambda gram, letter: F.concat(gram, letter))
+    long = F.slice(grams, F.lit(1), F.size(letters) - size + 1)
+    return F.when(F.char_length(word) < size, None).when(F.char_length(word) <= LONG_WORD, short).otherwise(long)
+
+
 def _most_frequent(items: DataFrame, most: int) -> DataFrame:
     by_count = Window.partitionBy("lang").orderBy(F.desc("n"), "item")
     return items.withColumn("place", F.row_number().over(by_count)).where(F.col("place") <= most).drop("place")

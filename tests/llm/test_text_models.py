@@ -40,6 +40,17 @@ def test_rare_languages_are_learned_from_a_large_table(spark):
     assert got == dict(enumerate(lang for _, lang in rare))
 
 
+def test_long_words_are_learned_like_short_ones(spark):
+    word = "kalomi\U00010428ten" * 60
+    rows = [(word, "aa"), ("schungein " * 20, "bb"), ("z" * 300_000, "cc")]
+    learned = language.fit_language_model(spark.createDataFrame(rows, "text string, lang string"))
+    row = learned.vectors[learned.grams["lomi\U00010428"]]
+    assert row.argmax() == learned.languages.index("aa") and "zzzzz" in learned.grams
+    marked = f" {word} ".lower()
+    grams = {marked[i : i + size] for size in range(1, 6) for i in range(len(marked) - size + 1)}
+    assert grams <= learned.grams.keys()
+
+
 def test_language_without_training_rows(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string")
     model = language.fit_language_model(empty)
