@@ -11,6 +11,7 @@ position embeddings need to keep its documents apart.
 
 from __future__ import annotations
 
+import re
 from base64 import b64decode
 from collections.abc import Iterable, Iterator
 
@@ -26,6 +27,10 @@ from shelfspark.llm.worker import keep_in_worker
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: White space as the pattern knows it. It fails on very long runs, which are always one piece.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
+
 class RoomTree:
     """Which amounts of room, from 0 to ``most``, some sequence has left."""
 
@@ -79,6 +84,20 @@ def byte_tokenizer(ranks: bytes):
     return Encoding("corpus", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
 
 
+def token_ids(tokenizer, text: str) -> list[int]:
+    """The ids of ``text``, however long its white space is.
+
+    Before other text, the last character of a run belongs to what follows, as in the pattern.
+    """
+    ids, at = [], 0
+    for run in LONG_SPACE.finditer(text) if len(text) >= 10_000 else ():
+        end = run.end() - (run.end() < len(text))
+        ids += tokenizer.encode_ordinary(text[at : run.start()])
+        ids += tokenizer._encode_single_piece(text[run.start() : end])
+        at = end
+    return ids + tokenizer.encode_ordinary(text[at:])
+
+
 def pack_documents(
     docs: DataFrame,
     ranks: bytes,
@@ -112,7 +131,7 @@ def pack_documents(
         first = TaskContext.get().partitionId() << 32
         for batch in batches:
             for doc, text in zip(batch.column(0), batch.column(1)):
-                ids = np.array([*tokenizer.encode_ordinary(text.as_py()), end_id], width)
+                ids = np.array([*token_ids(tokenizer, text.as_py()), end_id], width)
                 segments += [(doc.as_py(), at, ids[at : at + length]) for at in range(0, len(ids), length)]
                 held += len(ids)
                 if held >= portion:
