@@ -4,7 +4,7 @@ A stated rule is ``host/path``. It fits its host and all subdomains when the URL
 starts with the rule's; the longest fitting rule decides.
 
 The verdicts of the stated rules are labels for the rest. FP-growth mines which
-combinations of URL tokens go with a label, over all URLs, labelled or not. A
+combinations of URL tokens go with a label, over all URLs that have one. A
 combination becomes a mined rule if enough URLs have it (support) and enough of
 those carry the label (confidence). An inverted index from token to mined rules finds
 those that fit a URL, and the surest one decides. A URL that none fits is allowed.
@@ -68,11 +68,9 @@ def url_tokens(url: Column) -> Column:
 
 
 def mine_rules(labelled: DataFrame, min_support: float, min_confidence: float) -> list[dict]:
-    """Mined rules of ``labelled`` (tokens, label), without those that a shorter, as sure one covers."""
-    items = F.when(F.col("label").isNull(), F.col("tokens")).otherwise(
-        F.array_append("tokens", F.concat(F.lit(LABEL), F.col("label")))
-    )
-    baskets = labelled.select(items.alias("items")).where(F.size("items") > 0)
+    """Mined rules of ``labelled`` (tokens, label), without those that a shorter, as sure one covers; null labels say nothing."""
+    items = F.array_append("tokens", F.concat(F.lit(LABEL), F.col("label")))
+    baskets = labelled.where("label is not null").select(items.alias("items"))
     model = FPGrowth(minSupport=min_support, minConfidence=min_confidence).fit(baskets)
     mined = model.associationRules.where(F.startswith(F.col("consequent")[0], F.lit(LABEL)))
     rows = mined.select("antecedent", "confidence", "support", F.col("consequent")[0].alias("label")).collect()
