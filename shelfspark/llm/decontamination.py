@@ -28,6 +28,8 @@ from shelfspark.llm.worker import free_worker
 Q = 8
 #: Characters of a document, or of passages in a block, that are handled at once.
 PORTION = 1 << 20
+#: Entries of the index that are counted at once, and diagonals that are aligned at once.
+ENTRIES, DIAGONALS = 1 << 21, 1 << 14
 MIXER = 0x9E3779B97F4A7C15
 
 
@@ -109,21 +111,72 @@ class PassageIndex:
 
 
 def index_passages(passages: list[tuple], edit_rate: float) -> PassageIndex:
-    """Index (id, text) pairs; each may differ in ``edit_rate`` of its characters, or fewer if the lemma allows no more."""
+    """Index (id, text) pairs; each may differ in ``edit_rate`` of its characters, or fewer if the lemma allows no more.
+
+    Only q-grams that a passage has once count, so that white space and other repetition don't match everywhere.
+    An edit spoils at most ``Q`` of them, and a quarter must be left to tell places apart, which bounds the edits in
+    repetitive passages. A passage without any such q-gram is found by its exact text only.
+    """
     points = [fold(text) for _, text in passages]
     sizes = np.array([len(p) for p in points])
-    budgets = np.minimum((sizes * edit_rate).astype(int), (sizes - Q) // Q)
-    grams = [q_grams(p) for p in points]
-    owners = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
-    places = np.concatenate([np.arange(len(g)) for g in grams])
-    flat = np.concatenate(grams)
+    found = [np.unique(q_grams(p), return_index=True, return_counts=True) for p in points]
+    grams, places = ([x[i][x[2] == 1] for x in found] for i in (0, 1))
+    single = np.array([len(g) for g in grams])
+    budgets = np.maximum(0, np.minimum((sizes * edit_rate).astype(int), 3 * single // (4 * Q)))
+    owners = np.repeat(np.arange(len(grams)), single)
+    places, flat = np.concatenate(places), np.concatenate(grams)
     order = np.argsort(flat, kind="stable")
     seen = np.zeros(1 << 20, bool)
     seen[flat >> np.uint64(44)] = True
-    needed = sizes + 1 - Q - budgets * Q
+    needed = single - budgets * Q
     return PassageIndex([i for i, _ in passages], points, budgets, needed, int(sizes.max()), seen, flat[order], owners[order], places[order])
 
 
+def shared_per_band(hits: np.ndarray, first: np.ndarray, counts: np.ndarray, index: PassageIndex, longest: int) -> tuple[np.ndarray, np.ndarray]:
+    """(keys, shared q-grams) of the bands that the q-grams at the places ``hits`` fall in.
+
+    A key is the passage's number and its band. Each q-gram has ``counts`` entries in the index from ``first`` on; they
+    are counted in steps, as a common one has an entry for many passages.
+    """
+    keys, totals = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    steps = np.searchsorted(np.cumsum(counts), np.arange(0, counts.sum(), ENTRIES), "right")
+    for a, b in zip(steps, [*steps[1:], len(hits)]):
+        own = counts[a:b]
+        entries = np.repeat(first[a:b] - np.cumsum(own) + own, own) + np.arange(own.sum())
+        owners = index.owners[entries]
+        # Bands are twice as wide as they lie apart, so all diagonals of an occurrence share one of them.
+        bands = (np.repeat(hits[a:b], own) - index.places[entries] + longest) // (index.budgets[owners] + 1)
+        new = owners * (1 << 32) + bands
+        new, shared = np.unique(np.concatenate([new, new - 1]), return_counts=True)
+        keys, at = np.unique(np.concatenate([keys, new]), return_inverse=True)
+        totals = np.bincount(at, np.concatenate([totals, shared]), len(keys)).astype(np.int64)
+    return keys, totals
+
+
+def joined_bands(keys: np.ndarray, index: PassageIndex) -> Iterator[tuple[int, int, int]]:
+    """(passage number, first band, last band) of each row of neighbouring bands, up to ``DIAGONALS`` wide."""
+    start = before = None
+    for key in keys.tolist():
+        if start is not None and (key > before + 2 or (key - start) * (int(index.budgets[start >> 32]) + 1) > DIAGONALS):
+            yield start >> 32, start & (1 << 32) - 1, before & (1 << 32) - 1
+            start = None
+        start, before = key if start is None else start, key
+    if start is not None:
+        yield start >> 32, start & (1 << 32) - 1, before & (1 << 32) - 1
+
+
+def keep_best(found: dict[int, tuple[int, int, int]], new: dict[int, tuple[int, int, int]]) -> None:
+    """Take over the places of ``new`` with fewer edits, or as many and an earlier start."""
+    for owner, place in new.items():
+        found[owner] = min(found.get(owner, place), place)
+
+
+def find_exactly(owners: np.ndarray, points: np.ndarray, begin: int, index: PassageIndex) -> dict[int, tuple[int, int, int]]:
+    """Passage number -> (0, start, end) for those ``owners`` that ``points``, from character ``begin`` of a text on, hold unchanged."""
+    places = ((owner, exact_place(index.points[owner], points)) for owner in owners.tolist())
+    return {owner: (0, begin + place[1], begin + place[2]) for owner, place in places if place}
+
+
 def find_passages(text: str, index: PassageIndex) -> Iterator[tuple]:
     """(passage id, start, end, edits) for each passage that ``text`` holds within its budget, at its best place."""
     points = fold(text)
@@ -131,6 +184,7 @@ def find_passages(text: str, index: PassageIndex) -> Iterator[tuple]:
     found: dict[int, tuple[int, int, int]] = {}
     for begin in range(0, max(1, len(points) - Q + 1), PORTION):
         own = points[begin : begin + PORTION + longest]
+        keep_best(found, find_exactly(np.flatnonzero(index.needed < 1), own, begin, index))
         grams = q_grams(own)
         hits = np.flatnonzero(index.seen[grams >> np.uint64(44)])
         first = np.searchsorted(index.grams, grams[hits])
@@ -139,26 +193,21 @@ def find_passages(text: str, index: PassageIndex) -> Iterator[tuple]:
         if not len(hits):
             continue
         counts = np.searchsorted(index.grams, grams[hits], "right") - first
-        entries = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-        owners = index.owners[entries]
-        # Bands are twice as wide as they lie apart, so all diagonals of an occurrence share one of them.
-        apart = index.budgets[owners] + 1
-        bands = (np.repeat(hits, counts) - index.places[entries] + longest) // apart
-        keys = owners * (1 << 32) + bands
-        keys, shared = np.unique(np.concatenate([keys, keys - 1]), return_counts=True)
-        for key in keys[shared >= index.needed[keys >> 32]].tolist():
-            owner, band = key >> 32, key & (1 << 32) - 1
+        keys, shared = shared_per_band(hits, first, counts, index, longest)
+        keys = keys[shared >= index.needed[keys >> 32]]
+        keep_best(found, find_exactly(np.unique(keys >> 32), own, begin, index))  # before any alignment, which takes far longer
+        for owner, band, last in joined_bands(keys, index):
             passage, budget = index.points[owner], int(index.budgets[owner])
-            low, high = band * (budget + 1) - longest, (band + 2) * (budget + 1) - longest
+            low, high = band * (budget + 1) - longest, (last + 2) * (budget + 1) - longest
             if high < 0 or found.get(owner, (1,))[0] == 0:
                 continue  # it would begin before the text, or is found already
             at = max(0, low)
             region = own[at : high + 2 * budget + len(passage)]
             if not len(region):
                 continue
-            edits, start, end = exact_place(passage, region) or fewest_edits(passage, region, max(low, -budget) - at - budget, high - at + budget)
+            edits, start, end = fewest_edits(passage, region, max(low, -budget) - at - budget, high - at + budget)
             if edits <= budget:
-                found[owner] = min(found.get(owner, (edits, begin + at + start, begin + at + end)), (edits, begin + at + start, begin + at + end))
+                keep_best(found, {owner: (edits, begin + at + start, begin + at + end)})
     for owner, (edits, start, end) in found.items():
         yield index.ids[owner], start, end, edits
 
