@@ -148,6 +148,9 @@ def shared_per_band(hits: np.ndarray, first: np.ndarray, counts: np.ndarray, ind
         bands = (np.repeat(hits[a:b], own) - index.places[entries] + longest) // (index.budgets[owners] + 1)
         new = owners * (1 << 32) + bands
         new, shared = np.unique(np.concatenate([new, new - 1]), return_counts=True)
+        if not len(keys):
+            keys, totals = new, shared
+            continue
         keys, at = np.unique(np.concatenate([keys, new]), return_inverse=True)
         totals = np.bincount(at, np.concatenate([totals, shared]), len(keys)).astype(np.int64)
     return keys, totals
@@ -195,6 +198,8 @@ def find_passages(text: str, index: PassageIndex) -> Iterator[tuple]:
         counts = np.searchsorted(index.grams, grams[hits], "right") - first
         keys, shared = shared_per_band(hits, first, counts, index, longest)
         keys = keys[shared >= index.needed[keys >> 32]]
+        if not len(keys):
+            continue
         keep_best(found, find_exactly(np.unique(keys >> 32), own, begin, index))  # before any alignment, which takes far longer
         for owner, band, last in joined_bands(keys, index):
             passage, budget = index.points[owner], int(index.budgets[owner])
