@@ -6,6 +6,8 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from shelfspark.operators import sketches
+from shelfspark.operators.factors import fit_read_factors
 from shelfspark.operators.history import point_in_time_features
 from shelfspark.session import checkpoint, work_dir
 from shelfspark.sources.ratings import training_ratings
@@ -41,3 +43,22 @@ def test_shuffle_files_go_when_their_step_ends(spark):
     before = _shuffle_files(spark)
     checkpoint(spark.range(50_000).repartition(8, "id"))
     assert _shuffle_files(spark) <= before
+
+
+def test_factor_fit_leaves_few_shuffle_files(spark, small_dir):
+    train = training_ratings(spark, small_dir)
+    spark.sparkContext._jvm.System.gc()
+    before = _shuffle_files(spark)
+    fit_read_factors(train, rank=2, max_iter=8)
+    # Each half round writes 20 files, data and index of ten blocks.
+    assert _shuffle_files(spark) - before < 8 * 2 * 20
+
+
+def test_little_read_books_get_no_sketch(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(sketches, "checkpoint", lambda df: stored.append(checkpoint(df)) or stored[-1])
+    one = F.lit(-1).cast("long").alias("item_id")
+    rows = spark.range(3_000).select((F.col("id") % 1_000).alias("item_id"), F.col("id").alias("user_id")).union(spark.range(900).select(one, "id"))
+    found = {row.item_id: row.estimate for row in sketches.distinct_per_key(rows, "item_id", "user_id").collect()}
+    assert len(found) == 1_001 and abs(found.pop(-1) - 900) < 45 and set(found.values()) == {3}
+    assert [table.count() for table in stored if "_est" in table.columns] == [1]
