@@ -2,9 +2,10 @@
 
 * Heavy books: a frequent-items sketch over all rows. It merges across tasks and
   has a fixed size, so the full per-book count is never built.
-* Readers per book: HyperLogLog++ (``approx_count_distinct``) with fixed
-  memory per book; books whose estimate is small are recounted exactly from
-  their distinct (book, reader) pairs, which are few by definition.
+* Readers per book: books with few rows are counted exactly, from their distinct
+  (book, reader) pairs. The others get HyperLogLog++ (``approx_count_distinct``), whose
+  fixed memory per book would be far too much for every little-read one. Those with a
+  small estimate are counted exactly as well.
 * Document frequency: every document is counted, one group-by on the term with
   partial sums in each task.
 """
@@ -18,6 +19,8 @@ from shelfspark.session import checkpoint
 
 #: Keys that the sketch tracks. Its counts are off by less than 0.03% of the rows.
 TRACKED = 16_384
+#: Rows of one key that a task puts into a sketch at most, more or less.
+ROWS_PER_PART = 250_000
 
 
 def heavy_hitters(rows: DataFrame, key: str, min_share: float = 0.001, drop_share: float = 0.0005) -> DataFrame:
@@ -39,12 +42,16 @@ def distinct_per_key(
 ) -> DataFrame:
     """(key, estimate) of distinct ``value`` per ``key``; exact when the count is small.
 
-    Keys whose sketch estimate is under ``4 * exact_below`` (far beyond the
-    sketch error for such counts) are recounted exactly.
+    Only keys with at least ``2 * exact_below`` rows get a sketch. Those whose sketch estimate is under
+    ``4 * exact_below`` (far beyond the sketch error for such counts) are recounted exactly.
     """
-    sketch = rows.groupBy(key).agg(F.approx_count_distinct(value, rsd).cast("bigint").alias("_est"))
-    sketch = checkpoint(sketch)
-    small = sketch.where(F.col("_est") < 4 * exact_below).select(key)
+    sizes = checkpoint(rows.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")))
+    large = sizes.where(F.col("_rows") >= 2 * exact_below)
+    # Each task gets few keys, so it holds few sketches at once. A key with very many rows goes to several tasks.
+    part = F.pmod(F.xxhash64(value), F.ceil(F.col("_rows") / ROWS_PER_PART))
+    dealt = rows.select(key, value).join(large, key).withColumn("_part", part).repartition(key, "_part")
+    sketch = checkpoint(dealt.groupBy(key).agg(F.approx_count_distinct(value, rsd).cast("bigint").alias("_est")))
+    small = sizes.select(key).join(sketch.where(F.col("_est") >= 4 * exact_below), key, "left_anti")
     exact = (
         rows.select(key, value)
         .join(small, key, "left_semi")
@@ -52,7 +59,7 @@ def distinct_per_key(
         .groupBy(key)
         .agg(F.count(F.lit(1)).cast("bigint").alias("_exact"))
     )
-    return sketch.join(exact, key, "left").select(
+    return sizes.select(key).join(sketch, key, "left").join(exact, key, "left").select(
         key, F.coalesce(F.col("_exact"), F.col("_est")).cast("bigint").alias("estimate")
     )
 
