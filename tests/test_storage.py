@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from pathlib import Path
 
 from pyspark.sql import functions as F
@@ -54,6 +55,18 @@ def test_factor_fit_leaves_few_shuffle_files(spark, small_dir):
     assert _shuffle_files(spark) - before < 8 * 2 * 20
 
 
+def test_factors_in_use_keep_no_shuffle_files(spark, small_dir):
+    train = training_ratings(spark, small_dir)
+    spark.sparkContext._jvm.System.gc()
+    before = _shuffle_files(spark)
+    factors = fit_read_factors(train, rank=2, max_iter=2)
+    deadline = time.time() + 20  # Spark deletes them in the background
+    while _shuffle_files(spark) > before and time.time() < deadline:
+        time.sleep(0.5)
+        spark.sparkContext._jvm.System.gc()
+    assert _shuffle_files(spark) <= before and not factors.user_factors.isEmpty()
+
+
 def test_little_read_books_get_no_sketch(spark, monkeypatch):
     stored = []
     monkeypatch.setattr(sketches, "checkpoint", lambda df: stored.append(checkpoint(df)) or stored[-1])
