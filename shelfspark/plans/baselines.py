@@ -52,7 +52,7 @@ def baseline_rating(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def baseline_category(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keyword rules over the text of each category pair's test review(s)."""
-    reviews = parsed_reviews(spark, data_dir).where(F.col("split") == "test")
+    reviews = parsed_reviews(spark, data_dir, "test")
     pairs = read_review_pairs(spark, data_dir)
     with_text = attach_review_text(pairs, reviews)
     out = with_text.select(

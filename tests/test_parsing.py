@@ -47,3 +47,9 @@ def test_records_and_counts(spark):
     assert report[("test", "ok")]["lines"] == 2
     assert report[("test", "ok")]["repeated_review_ids"] == 1
     assert report[("train", "ok")]["distinct_review_ids"] == 2
+
+
+def test_a_filter_on_records_does_not_parse_lines_again(spark, capsys):
+    lines = spark.createDataFrame(LINES, "line_no long, split string, line string").repartition(2)
+    review_records(parse_lines(lines)).where("category is not null").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
