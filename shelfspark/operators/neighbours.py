@@ -27,7 +27,7 @@ MOST_CELLS = 4096
 #: Vectors of one length that the centres are fitted on, and those that measure how many cells to search.
 FITTED, MEASURED = 100_000, 500
 #: Visitors of a part of a cell, and similarities that a task holds at once.
-VISITORS, SIMILARITIES = 65_536, 1 << 22
+VISITORS, SIMILARITIES = 65_536, 1 << 20
 
 
 def directions(vectors: pa.Array) -> np.ndarray:
@@ -45,6 +45,12 @@ def usable_vectors(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return found.where(finite & F.exists(vector, lambda x: x != 0))
 
 
+def in_steps(rows: np.ndarray, others: int) -> Iterator[np.ndarray]:
+    """``rows`` in parts whose similarities to so many ``others`` can be held at once."""
+    step = max(1, SIMILARITIES // max(1, others))
+    return (rows[at : at + step] for at in range(0, len(rows), step))
+
+
 def most_similar(queries: tuple[np.ndarray, np.ndarray], others: tuple[np.ndarray, np.ndarray], most: int) -> Iterator[tuple[np.ndarray, ...]]:
     """(rows of queries, rows of others, similarities) of the ``most`` most similar ``others`` of each query; both are (ids, directions)."""
     ids, points = others
@@ -116,9 +122,10 @@ def nearest_neighbours(
         for length in np.unique(lengths).tolist():
             here = np.flatnonzero(lengths == length)
             centres, searched = shared.value.get(length, (np.zeros((1, length)), 1))
-            order = np.argsort(-(directions(column.take(pa.array(here))) @ centres.T), axis=1)[:, :searched]
-            for row, found in zip(here, order):
-                cells[row] = found
+            for some in in_steps(here, len(centres)):
+                order = np.argsort(-(directions(column.take(pa.array(some))) @ centres.T), axis=1)[:, :searched]
+                for row, found in zip(some, order.astype(np.int32)):
+                    cells[row] = found
         return pa.array(cells, pa.list_(pa.int32()))
 
     dealt = checkpoint(vectors.withColumn("cells", closest_cells("vector")))
@@ -135,14 +142,15 @@ def nearest_neighbours(
     meetings = homes.withColumn("visits", F.lit(False)).unionByName(visits.withColumn("visits", F.lit(True)))
 
     def searched(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        visits = table["visits"].to_numpy()
-        ids, points = table["id"].to_numpy(), directions(table["vector"].combine_chunks())
+        visits, ids, vectors = table["visits"].to_numpy(), table["id"].to_numpy(), table["vector"]
         here, there = np.flatnonzero(visits), np.flatnonzero(~visits)
         found = [pa.schema([("id", pa.int64()), ("other_id", pa.int64()), ("similarity", pa.float64())]).empty_table()]
         if len(there):
-            for mine, others, values in most_similar((ids[here], points[here]), (ids[there], points[there]), most):
-                found.append(pa.table({"id": ids[here[mine]], "other_id": ids[there[others]], "similarity": values}))
+            of = lambda places: (ids[places], directions(vectors.take(pa.array(places)).combine_chunks()))
+            homes = of(there)
+            for some in in_steps(here, len(there)):
+                for mine, others, values in most_similar(of(some), homes, most):
+                    found.append(pa.table({"id": ids[some[mine]], "other_id": ids[there[others]], "similarity": values}))
         return pa.concat_tables(found)
 
     columns = meetings.select("length", "cell", "part", "shift", "visits", F.col("id").cast("long").alias("id"), "vector")

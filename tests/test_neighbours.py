@@ -58,3 +58,10 @@ def test_many_cells_find_nine_of_ten(spark, monkeypatch, spread):
     vectors = {i: centres[c] + spread * rng.normal(size=16) for i, c in enumerate(near)}
     rows = spark.createDataFrame([(i, v.tolist()) for i, v in vectors.items()], SCHEMA)
     assert check(neighbours.nearest_neighbours(rows, cell_size=60), vectors) >= 0.9
+
+
+def test_similarities_held_at_once_do_not_grow_with_the_cells():
+    for others in (1, 4096, 10 * neighbours.SIMILARITIES):
+        parts = list(neighbours.in_steps(np.arange(5000), others))
+        assert np.concatenate(parts).tolist() == list(range(5000))
+        assert all(len(part) == 1 or len(part) * others <= neighbours.SIMILARITIES for part in parts)
