@@ -90,3 +90,12 @@ def test_negatives_are_unread_distinct_and_sized(spark):
     assert {(r["user_id"], r["item_id"]) for r in out if r["label"] == 1} == read
     again = sample_read_negatives(train.repartition(5)).where(F.col("label") == 0).collect()
     assert {(r["user_id"], r["item_id"]) for r in again} == set(neg)
+
+
+def test_readers_who_need_many_books_get_the_same_sample(spark, monkeypatch):
+    rows = [(f"u{u}", f"b{(u * 7 + i * i) % 60}") for u in range(6) for i in range(2 + 5 * u)]
+    train = spark.createDataFrame(rows, "user_id string, item_id string")
+    sampled = [sorted(map(tuple, sample_read_negatives(train).collect()))]
+    monkeypatch.setattr("shelfspark.operators.sampling.MOST_AT_ONCE", 5)
+    sampled.append(sorted(map(tuple, sample_read_negatives(train).collect())))
+    assert sampled[0] == sampled[1]
